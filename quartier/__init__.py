@@ -11,3 +11,11 @@ reach the Spark driver.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Task-side functions (pandas UDFs, streaming state functions) are shipped by
+# value, so executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -56,3 +56,27 @@ class MarketJob:
         """Labels of the main segmentation (reproducible, k 4, scaled space)."""
         main = run_for(self.runs, "main")
         return self.kmeans(main.k, main.space)
+
+
+@dataclass
+class FixedModel:
+    """A segmentation fitted once on the market and then only applied.
+
+    Scaler statistics and final centres of the reproducible k-means; rows
+    are scaled with these statistics and never refitted.
+    """
+
+    features: tuple[str, ...]
+    as_of: object
+    means: list[float]
+    stds: list[float]
+    centres: list[list[float]]
+
+
+def fit_market_model(spark: SparkSession, tables_dir: str) -> FixedModel:
+    """Fit the main segmentation on the market (scaler plus reproducible k-means centres)."""
+    job = MarketJob(spark, tables_dir)
+    return FixedModel(
+        job.run.features, job.run.as_of, job.prepared.means, job.prepared.stds,
+        job.main_labels.centres,
+    )

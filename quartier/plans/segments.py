@@ -151,3 +151,64 @@ def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels, _ = grouped_kmeans(scaled, "scrape_id", "scaled_features", run.k, dims,
                                REPRODUCIBLE_UPDATES)
     return labels.select("scrape_id", "id", "cluster", "distance")
+
+
+def label_with_model(rows: DataFrame, model, keep=("scrape_id",)) -> DataFrame:
+    """Label rows with a fixed model: zero-filled features, fixed scaling, nearest fixed centre."""
+    from quartier.functions.vectors import with_nearest
+
+    assembled = assemble(rows, model.features, model.as_of, keep=keep)
+    scaled = assembled.select(
+        "id", *keep, scale_expression("features", model.means, model.stds).alias("scaled")
+    )
+    return with_nearest(scaled, "scaled", model.centres, len(model.centres), len(model.features),
+                        keep=["id", *keep])
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings moving between segments from each scrape to the next, under one fixed model.
+
+    The scrape sequence (one row per scrape) is small; the labels of each
+    scrape are joined to those of the next scrape on the listing id.
+    """
+    from pyspark.sql import Window
+
+    from quartier.plans.context import fit_market_model
+
+    job = MarketJob(spark, tables_dir)
+    model = fit_market_model(spark, tables_dir)
+    labels = label_with_model(snapshot_listings(job.listings), model).select("scrape_id", "id", "cluster")
+    scrapes = labels.select("scrape_id").distinct()
+    following = scrapes.select(
+        "scrape_id", F.lead("scrape_id").over(Window.orderBy("scrape_id")).alias("to_scrape")
+    ).filter(F.col("to_scrape").isNotNull())
+    start = labels.join(F.broadcast(following), "scrape_id").select(
+        F.col("scrape_id").alias("from_scrape"), "to_scrape", "id", F.col("cluster").alias("from_cluster")
+    )
+    end = labels.select(
+        F.col("scrape_id").alias("to_scrape"), "id", F.col("cluster").alias("to_cluster")
+    )
+    return start.join(end, ["to_scrape", "id"]).groupBy(
+        "from_scrape", "to_scrape", "from_cluster", "to_cluster"
+    ).agg(F.count(F.lit(1)).alias("listings"))
+
+
+def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
+                                table_dir: str | None = None) -> DataFrame:
+    """Apply every scrape in order to a segments table keyed by listing and return the final table."""
+    from quartier.operators.incremental import VersionedTable
+    from quartier.plans.context import fit_market_model
+    from quartier.session import output_root
+
+    job = MarketJob(spark, tables_dir)
+    model = fit_market_model(spark, tables_dir)
+    table = VersionedTable(spark, table_dir or f"{output_root(spark)}/segments")
+    snaps = snapshot_listings(job.listings)
+    scrape_ids = [r[0] for r in snaps.select("scrape_id").distinct().orderBy("scrape_id").collect()]
+    for scrape_id in scrape_ids:
+        if table.has_version(scrape_id):
+            continue
+        rows = label_with_model(snaps.filter(F.col("scrape_id") == F.lit(scrape_id)), model)
+        table.upsert(scrape_id, rows.select("id", "scrape_id", "cluster", "distance"), key="id",
+                     order="scrape_id")
+    return table.current()
