@@ -8,26 +8,29 @@ centre to the mean of its members rounded to 6 decimals (half away from
 zero); a centre without members keeps its value; a final assignment follows
 the last update.
 
-Each update is one projection plus one grouped average with map-side
-partial aggregation; only the k centres (k x d numbers per group) travel to
-the driver. Centres are inlined into the distance expression as literals,
-or, when fitting one model per group, joined from a table of at most
-groups x k rows.
+Each update is one pass over the rows: every Arrow batch is assigned with
+NumPy and reduced to per-centre counts and sums on its task (map-side
+combine), and Spark adds those partial sums per (model, centre). Only the
+centres (models x k x d numbers) travel to and from the driver. Several
+models (one per scrape, or one per configured k) are fitted in the same
+passes by keying rows with their model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quartier.functions.vectors import assign_nearest, with_nearest
+from quartier.functions.vectors import with_nearest
 
-# Largest centre table (groups x k rows) joined by broadcast; above it the
-# centres are joined with a shuffle.
-BROADCAST_CENTRE_ROWS = 200_000
+# Rows whose model key is the same constant when a single model is fitted.
+SINGLE = 0
 
 
 @dataclass
@@ -46,11 +49,9 @@ class KMeansResult:
         return spark.createDataFrame(data, "cluster int, slot int, feature string, value double")
 
 
-def _dims(df: DataFrame, vec: str) -> int:
-    first = df.select(F.size(vec)).first()
-    if first is None:
-        raise ValueError("no rows to cluster")
-    return int(first[0])
+def round6(x: float) -> float:
+    """Round half away from zero to 6 decimals, on the shortest decimal form of ``x``."""
+    return float(Decimal(repr(float(x))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP))
 
 
 def initial_centres(df: DataFrame, vec: str, k: int, id_col: str = "id") -> list[list[float]]:
@@ -63,24 +64,105 @@ def initial_centres(df: DataFrame, vec: str, k: int, id_col: str = "id") -> list
 
 def assign_to_centres(df: DataFrame, vec: str, centres: Sequence[Sequence[float]],
                       id_col: str = "id", keep: Sequence[str] = ()) -> DataFrame:
-    """Label each row with its nearest centre; adds ``cluster`` and ``distance``."""
+    """Label each row with its nearest fixed centre; adds ``cluster`` and ``distance``.
+
+    Built-in expressions only, for centres that are applied rather than fitted.
+    """
     k, dims = len(centres), len(centres[0])
     return with_nearest(df, vec, centres, k, dims, keep=[id_col, *keep])
 
 
-def lloyd_update(df: DataFrame, vec: str, centres: list[list[float]]) -> list[list[float]]:
-    """One assignment plus mean step; centres without members keep their value."""
-    k, dims = len(centres), len(centres[0])
-    means = (
-        with_nearest(df.select(F.col(vec).alias("v")), "v", centres, k, dims, keep=["v"])
-        .groupBy("cluster")
-        .agg(*[F.round(F.avg(F.col("v")[s]), 6).alias(f"m{s}") for s in range(dims)])
-        .collect()
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (ties to the lowest) and the squared distance to it."""
+    d2 = np.zeros((x.shape[0], centres.shape[0]))
+    for s in range(x.shape[1]):
+        diff = x[:, s, None] - centres[None, :, s]
+        d2 += diff * diff
+    label = np.argmin(d2, axis=1)
+    return label, d2[np.arange(x.shape[0]), label]
+
+
+def _matrices(model: dict) -> dict:
+    return {g: np.asarray(c, dtype=float) for g, c in model.items()}
+
+
+def _partial_sums(model: dict, dims: int):
+    """Task function: per batch and model, member counts and coordinate sums per centre."""
+    mats = _matrices(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.array(pdf["_v"].tolist(), dtype=float).reshape(len(pdf), dims)
+            groups = pdf["_g"].to_numpy()
+            out_g, out_c, out_n, out_s = [], [], [], []
+            for g in np.unique(groups):
+                rows = x[groups == g]
+                centres = mats[g]
+                label, _ = _nearest(rows, centres)
+                counts = np.bincount(label, minlength=centres.shape[0])
+                sums = np.zeros_like(centres)
+                np.add.at(sums, label, rows)
+                for j in np.nonzero(counts)[0]:
+                    out_g.append(g)
+                    out_c.append(int(j))
+                    out_n.append(int(counts[j]))
+                    out_s.append(sums[j])
+            yield pd.DataFrame({"_g": out_g, "cluster": out_c, "n": out_n, "s": out_s})
+
+    return run
+
+
+def _labeller(model: dict, dims: int):
+    """Task function: final label and distance of every row."""
+    mats = _matrices(model)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.array(pdf["_v"].tolist(), dtype=float).reshape(len(pdf), dims)
+            groups = pdf["_g"].to_numpy()
+            label = np.zeros(len(pdf), dtype=np.int32)
+            dist = np.zeros(len(pdf))
+            for g in np.unique(groups):
+                mask = groups == g
+                lab, d2 = _nearest(x[mask], mats[g])
+                label[mask] = lab
+                dist[mask] = np.sqrt(d2)
+            yield pd.DataFrame({"_g": groups, "_id": pdf["_id"].to_numpy(), "cluster": label, "distance": dist})
+
+    return run
+
+
+def lloyd_updates(rows: DataFrame, model: dict, dims: int, updates: int) -> dict:
+    """Run ``updates`` Lloyd steps on rows keyed ``_g`` with vectors ``_v``; one job per step."""
+    model = {g: [list(c) for c in cs] for g, cs in model.items()}
+    for _ in range(updates):
+        sums = (
+            rows.select("_g", "_v")
+            .mapInPandas(_partial_sums(model, dims), "_g long, cluster int, n long, s array<double>")
+            .groupBy("_g", "cluster")
+            .agg(F.sum("n").alias("n"), *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(dims)])
+            .collect()
+        )
+        for r in sums:
+            n = r["n"]
+            model[r["_g"]][r["cluster"]] = [round6(r[f"s{i}"] / n) for i in range(dims)]
+    return model
+
+
+def final_labels(rows: DataFrame, model: dict, dims: int) -> DataFrame:
+    """(_g, _id, cluster, distance) of every row under the final centres."""
+    return rows.select("_g", "_id", "_v").mapInPandas(
+        _labeller(model, dims), "_g long, _id long, cluster int, distance double"
     )
-    updated = [list(c) for c in centres]
-    for r in means:
-        updated[int(r["cluster"])] = [float(r[f"m{s}"]) for s in range(dims)]
-    return updated
+
+
+def _keyed(df: DataFrame, vec: str, id_col: str, key) -> DataFrame:
+    return df.select(key.cast("long").alias("_g"), F.col(id_col).cast("long").alias("_id"),
+                     F.col(vec).alias("_v"))
 
 
 def reproducible_kmeans(df: DataFrame, vec: str, k: int, updates: int = 5,
@@ -90,28 +172,15 @@ def reproducible_kmeans(df: DataFrame, vec: str, k: int, updates: int = 5,
     ``df`` should be materialised by the caller: every update reads it once.
     """
     centres = initial_centres(df, vec, k, id_col)
-    for _ in range(updates):
-        centres = lloyd_update(df, vec, centres)
-    return KMeansResult(assign_to_centres(df, vec, centres, id_col, keep), centres)
-
-
-# ----------------------------------------------------------------------------
-# One model per group (for example per scrape)
-
-
-def _centre_table(spark: SparkSession, group_col: str, model: dict, k: int,
-                  group_type: str = "bigint") -> DataFrame:
-    data = []
-    for g, centres in model.items():
-        padded = [list(c) for c in centres] + [None] * (k - len(centres))
-        data.append((g, padded))
-    return spark.createDataFrame(data, f"{group_col} {group_type}, centres array<array<double>>")
-
-
-def _join_centres(df: DataFrame, table: DataFrame, group_col: str, rows: int) -> DataFrame:
-    if rows <= BROADCAST_CENTRE_ROWS:
-        table = F.broadcast(table)
-    return df.join(table, group_col)
+    dims = len(centres[0])
+    rows = _keyed(df, vec, id_col, F.lit(SINGLE))
+    model = lloyd_updates(rows, {SINGLE: centres}, dims, updates)
+    labels = final_labels(rows, model, dims).select(
+        F.col("_id").alias(id_col), "cluster", "distance"
+    )
+    if keep:
+        labels = labels.join(df.select(id_col, *keep), id_col)
+    return KMeansResult(labels, model[SINGLE])
 
 
 def grouped_initial_centres(df: DataFrame, group_col: str, vec: str, k: int,
@@ -136,30 +205,39 @@ def grouped_initial_centres(df: DataFrame, group_col: str, vec: str, k: int,
 
 def grouped_kmeans(df: DataFrame, group_col: str, vec: str, k: int, dims: int,
                    updates: int = 5, id_col: str = "id") -> tuple[DataFrame, dict]:
-    """Reproducible k-means fitted separately in every group.
+    """Reproducible k-means fitted separately in every group (for example every scrape).
 
     A group with fewer than k rows keeps its rows as centres, so each row is
     labelled by its own position among them. Returns labels
     (group, id, cluster, distance) and the final centres per group.
     """
-    spark = df.sparkSession
     model = grouped_initial_centres(df, group_col, vec, k, id_col)
-    group_type = dict(df.dtypes)[group_col]
-    for _ in range(updates):
-        table = _centre_table(spark, group_col, model, k, group_type)
-        joined = _join_centres(df.select(group_col, F.col(vec).alias("v")), table, group_col,
-                               len(model) * k)
-        means = (
-            with_nearest(joined, "v", F.col("centres"), k, dims, keep=[group_col, "v"])
-            .groupBy(group_col, "cluster")
-            .agg(*[F.round(F.avg(F.col("v")[s]), 6).alias(f"m{s}") for s in range(dims)])
-            .collect()
-        )
-        for r in means:
-            model[r[group_col]][int(r["cluster"])] = [float(r[f"m{s}"]) for s in range(dims)]
-    table = _centre_table(spark, group_col, model, k, group_type)
-    joined = _join_centres(df.select(group_col, id_col, vec), table, group_col, len(model) * k)
-    labels = with_nearest(joined, vec, F.col("centres"), k, dims, keep=[group_col, id_col])
+    rows = _keyed(df, vec, id_col, F.col(group_col))
+    model = lloyd_updates(rows, model, dims, updates)
+    labels = final_labels(rows, model, dims).select(
+        F.col("_g").alias(group_col), F.col("_id").alias(id_col), "cluster", "distance"
+    )
+    return labels, model
+
+
+def multi_kmeans(df: DataFrame, vec: str, ks: dict[int, int], updates: int = 5,
+                 id_col: str = "id") -> tuple[DataFrame, dict]:
+    """Several reproducible k-means fits of the same rows (one per key, each with its k).
+
+    Every row is paired with each fit's key, so one job per update serves all
+    fits. Returns labels (run, id, cluster, distance) and the final centres
+    per key; each fit equals :func:`reproducible_kmeans` with its k.
+    """
+    kmax = max(ks.values())
+    seeds = initial_centres(df, vec, kmax, id_col)
+    dims = len(seeds[0])
+    model = {int(key): [list(c) for c in seeds[:k]] for key, k in ks.items()}
+    runs = F.explode(F.array(*[F.lit(int(key)).cast("long") for key in ks])).alias("_run")
+    rows = _keyed(df.select(id_col, vec, runs), vec, id_col, F.col("_run"))
+    model = lloyd_updates(rows, model, dims, updates)
+    labels = final_labels(rows, model, dims).select(
+        F.col("_g").alias("run"), F.col("_id").alias(id_col), "cluster", "distance"
+    )
     return labels, model
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.operators import reports
-from quartier.operators.kmeans import assign_to_centres, grouped_kmeans, initial_centres
+from quartier.operators.kmeans import assign_to_centres, grouped_kmeans, initial_centres, multi_kmeans
 from quartier.operators.features import assemble, feature_stats, scale_expression
 from quartier.operators.snapshots import snapshot_listings
 from quartier.plans.context import REPRODUCIBLE_UPDATES, MarketJob
@@ -120,16 +120,20 @@ def assign_nearest_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def elbow_curve_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squares of the reproducible k-means for every elbow run."""
+    """Within-cluster sum of squares of the reproducible k-means for every elbow run.
+
+    All elbow fits run together: one job per update serves every k.
+    """
     job = MarketJob(spark, tables_dir)
-    rows = []
-    for run in job.runs:
-        if run.purpose != "elbow":
-            continue
-        result = job.kmeans(run.k, "scaled", REPRODUCIBLE_UPDATES)
-        total = result.labels.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
-        rows.append((run.run_id, run.k, float(total or 0.0)))
-    return spark.createDataFrame(rows, "run_id bigint, k int, wcss double")
+    runs = [r for r in job.runs if r.purpose == "elbow"]
+    if not runs:
+        return spark.createDataFrame([], "run_id bigint, k int, wcss double")
+    labels, _ = multi_kmeans(job.prepared.df, "scaled_features", {r.run_id: r.k for r in runs},
+                             REPRODUCIBLE_UPDATES)
+    ks = spark.createDataFrame([(r.run_id, r.k) for r in runs], "run bigint, k int")
+    return labels.groupBy("run").agg(
+        F.sum(F.col("distance") * F.col("distance")).alias("wcss")
+    ).join(F.broadcast(ks), "run").select(F.col("run").alias("run_id"), "k", "wcss")
 
 
 def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,11 +30,15 @@ def materialize(df: DataFrame) -> DataFrame:
     plan. Without one the rows are persisted in memory and on disk, and
     Spark recomputes lost partitions from lineage.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    if checkpoint_dir(df.sparkSession) is None:
+        kept.count()
+        return kept
+    # Persisting first lets the checkpoint write reuse the computed rows
+    # instead of running the plan a second time.
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def output_root(spark: SparkSession) -> str:
