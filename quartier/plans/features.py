@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartier.operators import features as feat
 from quartier.operators.snapshots import snapshot_listings
-from quartier.plans.context import MarketJob
+from quartier.plans.context import LISTING_FEATURES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob
 
 
 def prepare_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +49,26 @@ def feature_matrix_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = job.main_labels.labels.select("id", "cluster")
     labelled = job.prepared.df.select("id", "features").join(labels, "id")
     return feat.feature_matrix_long(labelled, job.run.features)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above.
+
+
+_SLOT_NAMES = "(VALUES " + ", ".join(f"({i}, '{n}')" for i, n in enumerate(LISTING_FEATURES)) + ") AS names(slot, feature)"
+
+PREPARE_LISTING_FEATURES_SQL = "WITH " + SQL_FEATURES + """
+SELECT f.id, f.price, f.license, f.host_since_days, f.features,
+  (SELECT list(v ORDER BY slot) FROM long_scaled s WHERE s.id = f.id) AS scaled_features
+FROM feats f
+"""
+
+SCALER_STATS_SQL = "WITH " + SQL_FEATURES + """
+SELECT CAST(s.slot AS INTEGER) AS slot, names.feature, s.mean, s.std
+FROM slot_stats s JOIN """ + _SLOT_NAMES + """ USING (slot)
+"""
+
+FEATURE_MATRIX_LONG_SQL = "WITH " + SQL_MAIN_LABELS + """
+SELECT l.id, k.cluster, CAST(l.slot AS INTEGER) AS slot, names.feature, l.v AS value
+FROM long_raw l JOIN km_labels k USING (id) JOIN """ + _SLOT_NAMES + """ USING (slot)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartier.functions.cleaning import clean_price, is_missing, zero_fill
 from quartier.operators import reports, snapshots
 from quartier.operators.features import prepare_features
-from quartier.plans.context import MarketJob
+from quartier.plans.context import SQL_CLEANED_ROWS, SQL_FEATURES, SQL_MARKET, MarketJob
 from quartier.sources.tables import load_segment_runs, read_listings, run_for
 
 # Room types the segmentation recognises, matched exactly.
@@ -184,3 +184,120 @@ def approx_distinct_hosts(spark: SparkSession, tables_dir: str, rsd: float = 0.0
         F.approx_count_distinct("host_id", rsd).alias("hosts"),
         F.approx_count_distinct("id", rsd).alias("listings"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above.
+
+
+SNAPSHOT_LISTINGS_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY scrape_id, id ORDER BY scraped_at DESC) AS _rn FROM listings
+) WHERE _rn = 1
+"""
+
+CURRENT_LISTINGS_SQL = """
+SELECT * EXCLUDE (_rn, _first, _seen), _first AS first_scrape_id, CAST(_seen AS INTEGER) AS scrapes_seen FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY id ORDER BY scrape_id DESC, scraped_at DESC) AS _rn,
+    min(scrape_id) OVER (PARTITION BY id) AS _first,
+    count(DISTINCT scrape_id) OVER (PARTITION BY id) AS _seen
+  FROM listings
+) WHERE _rn = 1
+"""
+
+CLEAN_LISTING_HISTORY_SQL = "WITH " + SQL_CLEANED_ROWS.format(
+    source="(SELECT DISTINCT ON (id, scrape_id, scraped_at) * FROM listings)"
+) + """
+SELECT id, scrape_id, scraped_at, price AS price_text, price_clean AS price,
+  license AS license_text, license_flag AS license, host_since AS host_since_text,
+  hsd AS host_since_days
+FROM cleaned
+"""
+
+PRICE_PARSE_FAILURES_SQL = "WITH " + SQL_CLEANED_ROWS.format(source="listings") + """
+SELECT price AS price_text, count(*) AS rows, count(DISTINCT id) AS listings
+FROM cleaned
+WHERE price IS NOT NULL AND (price_clean IS NULL OR isnan(price_clean))
+GROUP BY price
+"""
+
+VALIDATE_LISTING_ROWS_SQL = "WITH " + SQL_CLEANED_ROWS.format(
+    source="(SELECT DISTINCT ON (id, scrape_id, scraped_at) * FROM listings)"
+) + """
+SELECT id, scrape_id, scraped_at, problems FROM (
+  SELECT id, scrape_id, scraped_at, list_filter([
+    CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+           OR latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180
+           OR (latitude = 0 AND longitude = 0) THEN 'coordinates' END,
+    CASE WHEN hsd IS NULL THEN 'host_since' END,
+    CASE WHEN price_clean IS NULL OR isnan(price_clean) THEN 'price' END,
+    CASE WHEN room_type IS NULL OR room_type NOT IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room')
+         THEN 'room_type' END,
+    CASE WHEN coalesce(review_scores_rating < 0 OR review_scores_rating > 5, false)
+           OR coalesce(review_scores_accuracy < 0 OR review_scores_accuracy > 5, false)
+           OR coalesce(review_scores_cleanliness < 0 OR review_scores_cleanliness > 5, false)
+           OR coalesce(review_scores_checkin < 0 OR review_scores_checkin > 5, false)
+           OR coalesce(review_scores_communication < 0 OR review_scores_communication > 5, false)
+           OR coalesce(review_scores_location < 0 OR review_scores_location > 5, false)
+           OR coalesce(review_scores_value < 0 OR review_scores_value > 5, false)
+         THEN 'scores' END
+  ], lambda x: x IS NOT NULL) AS problems
+  FROM cleaned
+) WHERE len(problems) > 0
+"""
+
+DUPLICATE_LISTING_REPORT_SQL = """
+SELECT scrape_id, sum(n) AS rows, sum(t) AS distinct_rows, count(*) AS listings,
+  sum(n) - sum(t) AS repeated_rows, sum(CASE WHEN t > 1 THEN 1 ELSE 0 END) AS rescraped_listings
+FROM (SELECT scrape_id, id, count(*) AS n, count(DISTINCT scraped_at) AS t FROM listings GROUP BY scrape_id, id)
+GROUP BY scrape_id
+"""
+
+HOST_LISTING_COUNT_CHECK_SQL = "WITH " + SQL_MARKET + """
+SELECT host_id, count(*) AS listings,
+  min(calculated_host_listings_count) AS published_min,
+  max(calculated_host_listings_count) AS published_max,
+  CASE WHEN min(calculated_host_listings_count) IS NULL THEN NULL
+       ELSE count(*) BETWEEN min(calculated_host_listings_count) AND max(calculated_host_listings_count) END AS matches
+FROM market GROUP BY host_id
+"""
+
+KPIS_BY_SCRAPE_SQL = "WITH snaps AS (" + SNAPSHOT_LISTINGS_SQL + ")," + SQL_CLEANED_ROWS.format(
+    source="snaps"
+) + """
+SELECT scrape_id, count(*) AS total_listings,
+  CAST(trunc(avg(CASE WHEN price_clean IS NULL OR isnan(price_clean) THEN 0 ELSE price_clean END)) AS BIGINT) AS avg_price,
+  CAST(trunc(avg(CASE WHEN reviews_per_month IS NULL OR isnan(reviews_per_month) THEN 0 ELSE reviews_per_month END)) AS BIGINT) AS avg_reviews
+FROM cleaned GROUP BY scrape_id
+"""
+
+NEIGHBOURHOOD_KPIS_SQL = "WITH " + SQL_FEATURES + """
+SELECT neighbourhood, count(*) AS listings, avg(price) AS avg_price, avg(reviews_per_month) AS avg_reviews
+FROM feats GROUP BY neighbourhood
+"""
+
+LICENSE_SHARE_BY_NEIGHBOURHOOD_SQL = "WITH " + SQL_MARKET + """
+SELECT neighbourhood, count(*) AS listings,
+  sum(CASE WHEN license = 'Exempt' THEN 1 ELSE 0 END) AS exempt,
+  sum(CASE WHEN license = 'Exempt' THEN 1 ELSE 0 END) / count(*) AS exempt_share
+FROM market GROUP BY neighbourhood
+"""
+
+ROOM_TYPE_LAYER_SQL = "WITH " + SQL_FEATURES + """
+SELECT id, latitude, longitude, room_type,
+  CASE room_type WHEN 'Entire home/apt' THEN 'blue' WHEN 'Private room' THEN 'green'
+    WHEN 'Shared room' THEN 'red' WHEN 'Hotel room' THEN 'orange' ELSE 'gray' END AS color
+FROM feats
+"""
+
+LICENSE_LAYER_SQL = "WITH " + SQL_FEATURES + """
+SELECT id, latitude, longitude, license, CASE license WHEN 0 THEN 'red' WHEN 1 THEN 'blue' END AS color
+FROM feats
+"""
+
+PUBLISH_LISTING_DASHBOARD_SQL = "WITH " + SQL_FEATURES + """
+SELECT count(*) AS total_listings, CAST(trunc(avg(price)) AS BIGINT) AS avg_price,
+  CAST(trunc(avg(reviews_per_month)) AS BIGINT) AS avg_reviews
+FROM feats
+"""

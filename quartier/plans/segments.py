@@ -9,7 +9,10 @@ from quartier.operators import reports
 from quartier.operators.kmeans import assign_to_centres, grouped_kmeans, initial_centres, multi_kmeans
 from quartier.operators.features import assemble, feature_stats, scale_expression
 from quartier.operators.snapshots import snapshot_listings
-from quartier.plans.context import REPRODUCIBLE_UPDATES, MarketJob
+from quartier.plans.context import (
+    LISTING_FEATURES, REPRODUCIBLE_UPDATES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob,
+    sql_reproducible_kmeans,
+)
 from quartier.sources.tables import run_for
 
 
@@ -216,3 +219,110 @@ def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
         table.upsert(scrape_id, rows.select("id", "scrape_id", "cluster", "distance"), key="id",
                      order="scrape_id")
     return table.current()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above.
+
+_LABELLED = "WITH " + SQL_MAIN_LABELS + """,
+labelled AS (SELECT f.*, k.cluster FROM feats f JOIN km_labels k USING (id))
+"""
+
+REPRODUCIBLE_KMEANS_SQL = "WITH " + SQL_MAIN_LABELS + "\nSELECT id, cluster, distance FROM km_labels"
+
+CLUSTER_SIZES_SQL = "WITH " + SQL_MAIN_LABELS + "\nSELECT cluster, count(*) AS n FROM km_labels GROUP BY cluster"
+
+CLUSTER_COUNT_SQL = "WITH " + SQL_MAIN_LABELS + "\nSELECT count(DISTINCT cluster) AS clusters FROM km_labels"
+
+SEGMENT_SIZES_AND_PRICES_SQL = _LABELLED + """
+SELECT cluster, count(*) AS listings, avg(price) AS avg_price FROM labelled GROUP BY cluster
+"""
+
+SEGMENT_REPORT_SQL = _LABELLED + """
+SELECT id, latitude, longitude, price, room_type, cluster FROM labelled
+"""
+
+PREVIEW_LISTINGS_SQL = _LABELLED + """
+SELECT id, latitude, longitude, price, room_type, cluster FROM labelled ORDER BY id LIMIT 20
+"""
+
+CLUSTER_LAYER_SQL = _LABELLED + """
+SELECT id, latitude, longitude, cluster,
+  (['red', 'blue', 'green', 'purple', 'orange'])[(cluster % 5) + 1] AS color
+FROM labelled
+"""
+
+PRICE_TENURE_POINTS_SQL = _LABELLED + """
+SELECT id, host_since_days, price, cluster FROM labelled
+"""
+
+PRICE_TENURE_BINS_SQL = _LABELLED + """
+SELECT cluster, CAST(floor(host_since_days / 365.0) AS INTEGER) AS tenure_years,
+  50.0 * floor(price / 50.0) AS price_band, count(*) AS listings, avg(price) AS avg_price
+FROM labelled GROUP BY ALL
+"""
+
+CLUSTER_MAP_TILES_SQL = _LABELLED + """
+SELECT CAST(floor(latitude * 100.0) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100.0) AS BIGINT) AS cell_lon,
+  cluster, count(*) AS listings, avg(price) AS avg_price
+FROM labelled GROUP BY ALL
+"""
+
+CLUSTER_ROOM_TYPE_MIX_SQL = _LABELLED + """
+SELECT cluster, room_type, count(*) AS listings,
+  count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share
+FROM labelled GROUP BY cluster, room_type
+"""
+
+CLUSTER_LICENSE_MIX_SQL = _LABELLED + """
+SELECT cluster, license, count(*) AS listings,
+  count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share
+FROM labelled GROUP BY cluster, license
+"""
+
+HOST_PORTFOLIO_SEGMENTS_SQL = _LABELLED + """,
+per AS (SELECT host_id, cluster, count(*) AS n FROM labelled GROUP BY host_id, cluster)
+SELECT host_id, sum(n) AS listings, count(*) AS clusters,
+  first(cluster ORDER BY n DESC, cluster) AS main_cluster, max(n) / sum(n) AS main_share
+FROM per GROUP BY host_id
+"""
+
+CENTROID_TABLE_SQL = "WITH " + SQL_MAIN_LABELS + """,
+names AS (SELECT * FROM """ + "(VALUES " + ", ".join(
+    f"({i}, '{n}')" for i, n in enumerate(LISTING_FEATURES)) + """) AS t(slot, feature)),
+member_means AS (
+  SELECT k.cluster, s.slot, avg(s.v) AS member_mean FROM long_scaled s JOIN km_labels k USING (id)
+  GROUP BY k.cluster, s.slot
+)
+SELECT CAST(c.cluster AS INTEGER) AS cluster, CAST(c.slot AS INTEGER) AS slot, names.feature,
+  c.cv AS centre, m.member_mean
+FROM km_c5 c JOIN names USING (slot) LEFT JOIN member_means m USING (cluster, slot)
+"""
+
+CENTROID_ORIGINAL_UNITS_SQL = "WITH " + SQL_MAIN_LABELS + """,
+names AS (SELECT * FROM """ + "(VALUES " + ", ".join(
+    f"({i}, '{n}')" for i, n in enumerate(LISTING_FEATURES)) + """) AS t(slot, feature))
+SELECT CAST(c.cluster AS INTEGER) AS cluster, CAST(c.slot AS INTEGER) AS slot, names.feature,
+  c.cv AS centre_scaled, CASE WHEN s.std = 0 THEN s.mean ELSE c.cv * s.std + s.mean END AS centre_original
+FROM km_c5 c JOIN names USING (slot) JOIN slot_stats s USING (slot)
+"""
+
+ASSIGN_NEAREST_CENTRE_SQL = "WITH " + SQL_FEATURES + "," + sql_reproducible_kmeans(
+    4, "long_scaled", updates=0, prefix="fixed") + """
+SELECT id, cluster, distance FROM fixed_labels
+"""
+
+CENTROID_PROFILE_SQL = "WITH " + SQL_FEATURES + "," + sql_reproducible_kmeans(5, "long_raw", prefix="geo") + """
+SELECT CAST(cluster AS INTEGER) AS cluster,
+  max(CASE WHEN slot = 22 THEN cv END) AS price, max(CASE WHEN slot = 7 THEN cv END) AS latitude,
+  max(CASE WHEN slot = 8 THEN cv END) AS longitude, max(CASE WHEN slot = 23 THEN cv END) AS license
+FROM geo_c5 GROUP BY cluster
+"""
+
+ELBOW_CURVE_REPRODUCIBLE_SQL = "WITH " + SQL_FEATURES + "," + ",".join(
+    sql_reproducible_kmeans(k, "long_scaled", prefix=f"e{k}") for k in range(2, 11)
+) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT r.run_id, r.k, (SELECT sum(distance * distance) FROM e{k}_labels) AS wcss "
+    f"FROM segment_runs r WHERE r.purpose = 'elbow' AND r.k = {k}"
+    for k in range(2, 11)
+)
