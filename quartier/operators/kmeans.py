@@ -9,9 +9,9 @@ zero); a centre without members keeps its value; a final assignment follows
 the last update.
 
 Each update is one pass over the rows: every Arrow batch is assigned with
-NumPy and reduced to per-centre counts and sums on its task (map-side
-combine), and Spark adds those partial sums per (model, centre). Only the
-centres (models x k x d numbers) travel to and from the driver. Several
+NumPy, and Spark sums the members' coordinates per (model, centre) as exact
+decimals with map-side partial aggregation. Only the centres
+(models x k x d numbers) travel to and from the driver. Several
 models (one per scrape, or one per configured k) are fitted in the same
 passes by keying rows with their model.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import numpy as np
 import pandas as pd
@@ -49,9 +49,21 @@ class KMeansResult:
         return spark.createDataFrame(data, "cluster int, slot int, feature string, value double")
 
 
+# Coordinates are summed in this decimal type: 26 integer and 12 fractional digits.
+EXACT_SUM = "decimal(38,12)"
+
+_SIX_PLACES = Decimal("0.000001")
+_EXACT = Context(prec=60)
+
+
 def round6(x: float) -> float:
     """Round half away from zero to 6 decimals, on the shortest decimal form of ``x``."""
-    return float(Decimal(repr(float(x))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP))
+    return float(Decimal(repr(float(x))).quantize(_SIX_PLACES, rounding=ROUND_HALF_UP))
+
+
+def round6_decimal(x: Decimal) -> float:
+    """Round an exact decimal half away from zero to 6 decimals."""
+    return float(x.quantize(_SIX_PLACES, rounding=ROUND_HALF_UP, context=_EXACT))
 
 
 def initial_centres(df: DataFrame, vec: str, k: int, id_col: str = "id") -> list[list[float]]:
@@ -86,8 +98,8 @@ def _matrices(model: dict) -> dict:
     return {g: np.asarray(c, dtype=float) for g, c in model.items()}
 
 
-def _partial_sums(model: dict, dims: int):
-    """Task function: per batch and model, member counts and coordinate sums per centre."""
+def _assigner(model: dict, dims: int):
+    """Task function: each row's nearest centre under its model, vector passed through."""
     mats = _matrices(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,20 +108,11 @@ def _partial_sums(model: dict, dims: int):
                 continue
             x = np.array(pdf["_v"].tolist(), dtype=float).reshape(len(pdf), dims)
             groups = pdf["_g"].to_numpy()
-            out_g, out_c, out_n, out_s = [], [], [], []
+            label = np.zeros(len(pdf), dtype=np.int32)
             for g in np.unique(groups):
-                rows = x[groups == g]
-                centres = mats[g]
-                label, _ = _nearest(rows, centres)
-                counts = np.bincount(label, minlength=centres.shape[0])
-                sums = np.zeros_like(centres)
-                np.add.at(sums, label, rows)
-                for j in np.nonzero(counts)[0]:
-                    out_g.append(g)
-                    out_c.append(int(j))
-                    out_n.append(int(counts[j]))
-                    out_s.append(sums[j])
-            yield pd.DataFrame({"_g": out_g, "cluster": out_c, "n": out_n, "s": out_s})
+                mask = groups == g
+                label[mask], _ = _nearest(x[mask], mats[g])
+            yield pd.DataFrame({"_g": groups, "cluster": label, "_v": pdf["_v"]})
 
     return run
 
@@ -137,19 +140,26 @@ def _labeller(model: dict, dims: int):
 
 
 def lloyd_updates(rows: DataFrame, model: dict, dims: int, updates: int) -> dict:
-    """Run ``updates`` Lloyd steps on rows keyed ``_g`` with vectors ``_v``; one job per step."""
+    """Run ``updates`` Lloyd steps on rows keyed ``_g`` with vectors ``_v``; one job per step.
+
+    Coordinates are summed as decimals (each double read as its shortest
+    decimal form), so member sums are exact and independent of summation
+    order; the mean is then rounded half away from zero on the driver.
+    """
     model = {g: [list(c) for c in cs] for g, cs in model.items()}
     for _ in range(updates):
+        assigned = rows.select("_g", "_v").mapInPandas(
+            _assigner(model, dims), "_g long, cluster int, _v array<double>"
+        )
         sums = (
-            rows.select("_g", "_v")
-            .mapInPandas(_partial_sums(model, dims), "_g long, cluster int, n long, s array<double>")
-            .groupBy("_g", "cluster")
-            .agg(F.sum("n").alias("n"), *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(dims)])
+            assigned.groupBy("_g", "cluster")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 *[F.sum(F.col("_v")[i].cast(EXACT_SUM)).alias(f"s{i}") for i in range(dims)])
             .collect()
         )
         for r in sums:
-            n = r["n"]
-            model[r["_g"]][r["cluster"]] = [round6(r[f"s{i}"] / n) for i in range(dims)]
+            n = Decimal(r["n"])
+            model[r["_g"]][r["cluster"]] = [round6_decimal(_EXACT.divide(r[f"s{i}"], n)) for i in range(dims)]
     return model
 
 

@@ -169,6 +169,8 @@ def sql_reproducible_kmeans(k: int, long_table: str, updates: int = REPRODUCIBLE
                             prefix: str = "km") -> str:
     """CTEs of the reproducible k-means over a long (id, slot, v) table.
 
+    Member sums are exact decimals; means are rounded half away from zero.
+
     Ends with ``{prefix}_labels(id, cluster, distance)`` and
     ``{prefix}_c{updates}(cluster, slot, cv)``, the final centres.
     """
@@ -191,7 +193,8 @@ def sql_reproducible_kmeans(k: int, long_table: str, updates: int = REPRODUCIBLE
         if u < updates:
             parts.append(f"""
 {prefix}_m{u + 1} AS (
-  SELECT a.cluster, l.slot, round(avg(l.v), 6) AS cv
+  SELECT a.cluster, l.slot,
+    CAST(round(CAST(CAST(sum(CAST(l.v AS DECIMAL(38, 12))) / count(*) AS VARCHAR) AS DECIMAL(38, 15)), 6) AS DOUBLE) AS cv
   FROM {prefix}_a{u} a JOIN {long_table} l USING (id) GROUP BY a.cluster, l.slot
 ),
 {prefix}_c{u + 1} AS (
