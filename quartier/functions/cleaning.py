@@ -50,8 +50,7 @@ def not_exempt_flag(c: Column | str) -> Column:
     """0 when the licence text is exactly ``Exempt``, else 1 (NULL included).
 
     Matching is case- and space-sensitive: `` Exempt`` and ``EXEMPT`` are 1.
-    This keeps the meaning of the original analysis, where a missing licence
-    is drawn as licensed.
+    By the listings convention a missing licence is drawn as licensed.
     """
     return F.when(_col(c) == F.lit(EXEMPT_TEXT), F.lit(0)).otherwise(F.lit(1)).cast("int")
 

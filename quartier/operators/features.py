@@ -2,8 +2,8 @@
 
 The vector holds the configured features in order (24 for listings). Price,
 licence and host tenure are derived from text; every other feature is a
-numeric listing column. NULL and NaN become 0 *before* scaling, as in the
-original analysis, so a missing price counts as a price of 0.
+numeric listing column. NULL and NaN become 0 *before* scaling, so a
+missing price counts as a price of 0 (the listings convention).
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Reporting tables: segment reports, map layers, charts and headline figures.
 
-The original analysis drew these as maps and plots from rows collected to
-one machine; here each is a DataFrame whose size is either one row per
-listing (layers, points) or bounded by the number of groups it reports.
+Maps and plots are drawn from these tables; each is a DataFrame whose size
+is either one row per listing (layers, points) or bounded by the number of
+groups it reports, so nothing is collected to one machine.
 """
 
 from __future__ import annotations

@@ -1,7 +1,6 @@
 """Jobs that fit MLlib k-means as configured (k-means|| initialisation, seeded).
 
-These reproduce the original analysis: the main model (k 4) on standardised
-features, the second model (k 5) on raw features and one fit per elbow run.
+The configured runs: the main model (k 4) on standardised features, the second model (k 5) on raw features and one fit per elbow run.
 MLlib labels can change with partitioning even for a fixed seed, so results
 are checked by laws (nearest-centre assignment, member counts) rather than
 by label numbers.
@@ -153,10 +152,10 @@ def cluster_stability_across_seeds(spark: SparkSession, tables_dir: str,
                                    seeds: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """How stable the main MLlib segmentation is when only the seed or partitioning changes.
 
-    The main run's fit (its own seed) is the reference. Each variant refits
+    The main run's fit (its own seed) is the baseline. Each variant refits
     with another seed, or with the same seed on rows repartitioned into a
     different number of partitions, and reports its within-cluster sum of
-    squares and the adjusted Rand index of its labels against the reference.
+    squares and the adjusted Rand index of its labels against the baseline.
     """
     job = MarketJob(spark, tables_dir, purpose="main")
     run = job.run
@@ -179,7 +178,7 @@ def cluster_stability_across_seeds(spark: SparkSession, tables_dir: str,
         rows.append((kind, seed, partitions, len(centres), float(wcss or 0.0), ari))
     return spark.createDataFrame(
         rows,
-        "variant string, seed bigint, partitions int, centres int, wcss double, ari_vs_reference double",
+        "variant string, seed bigint, partitions int, centres int, wcss double, ari_vs_baseline double",
     )
 
 
