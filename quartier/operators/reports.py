@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.functions.cleaning import EXEMPT_TEXT, clean_price, zero_fill
@@ -189,15 +189,17 @@ def centres_in_original_units(spark: SparkSession, centres: list[list[float]],
     )
 
 
+def truncated_mean(c) -> Column:
+    """Mean truncated toward zero, from an exact decimal sum (so whole means stay whole)."""
+    return (F.sum(F.col(c).cast("decimal(38,12)")) / F.count(F.lit(1))).cast("long")
+
+
 def headline_figures(prepared: DataFrame) -> DataFrame:
     """Row count and the zero-filled mean price and reviews per month, truncated to whole numbers."""
     return prepared.agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        F.avg("price").alias("_p"), F.avg("reviews_per_month").alias("_r"),
-    ).select(
-        F.col("total_listings").cast("long"),
-        F.col("_p").cast("long").alias("avg_price"),
-        F.col("_r").cast("long").alias("avg_reviews"),
+        F.count(F.lit(1)).cast("long").alias("total_listings"),
+        truncated_mean("price").alias("avg_price"),
+        truncated_mean("reviews_per_month").alias("avg_reviews"),
     )
 
 

@@ -123,10 +123,13 @@ def host_listing_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpis_by_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of every scrape's snapshot: listings, mean price and reviews (truncated)."""
     snaps = snapshots.snapshot_listings(read_listings(spark, tables_dir))
-    return reports.market_kpis(snaps, ["scrape_id"]).select(
-        "scrape_id", F.col("listings").cast("long").alias("total_listings"),
-        F.col("avg_price").cast("long").alias("avg_price"),
-        F.col("avg_reviews").cast("long").alias("avg_reviews"),
+    values = snaps.select(
+        "scrape_id", zero_fill(clean_price("price")).alias("p"), zero_fill("reviews_per_month").alias("r")
+    )
+    return values.groupBy("scrape_id").agg(
+        F.count(F.lit(1)).cast("long").alias("total_listings"),
+        reports.truncated_mean("p").alias("avg_price"),
+        reports.truncated_mean("r").alias("avg_reviews"),
     )
 
 
@@ -267,8 +270,8 @@ KPIS_BY_SCRAPE_SQL = "WITH snaps AS (" + SNAPSHOT_LISTINGS_SQL + ")," + SQL_CLEA
     source="snaps"
 ) + """
 SELECT scrape_id, count(*) AS total_listings,
-  CAST(trunc(avg(CASE WHEN price_clean IS NULL OR isnan(price_clean) THEN 0 ELSE price_clean END)) AS BIGINT) AS avg_price,
-  CAST(trunc(avg(CASE WHEN reviews_per_month IS NULL OR isnan(reviews_per_month) THEN 0 ELSE reviews_per_month END)) AS BIGINT) AS avg_reviews
+  CAST(trunc(sum(CAST(CASE WHEN price_clean IS NULL OR isnan(price_clean) THEN 0 ELSE price_clean END AS DECIMAL(38, 12))) / count(*)) AS BIGINT) AS avg_price,
+  CAST(trunc(sum(CAST(CASE WHEN reviews_per_month IS NULL OR isnan(reviews_per_month) THEN 0 ELSE reviews_per_month END AS DECIMAL(38, 12))) / count(*)) AS BIGINT) AS avg_reviews
 FROM cleaned GROUP BY scrape_id
 """
 
@@ -297,7 +300,8 @@ FROM feats
 """
 
 PUBLISH_LISTING_DASHBOARD_SQL = "WITH " + SQL_FEATURES + """
-SELECT count(*) AS total_listings, CAST(trunc(avg(price)) AS BIGINT) AS avg_price,
-  CAST(trunc(avg(reviews_per_month)) AS BIGINT) AS avg_reviews
+SELECT count(*) AS total_listings,
+  CAST(trunc(sum(CAST(price AS DECIMAL(38, 12))) / count(*)) AS BIGINT) AS avg_price,
+  CAST(trunc(sum(CAST(reviews_per_month AS DECIMAL(38, 12))) / count(*)) AS BIGINT) AS avg_reviews
 FROM feats
 """

@@ -8,7 +8,6 @@ be stopped and restarted at any point without loss or repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -49,64 +48,93 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
 # Headline figures per scrape
 
 KPI_DELTA_SCHEMA = (
-    "scrape_id long, d_rows long, d_price decimal(38,10), d_reviews decimal(38,10)"
+    "scrape_id long, d_rows long, new_price double, old_price double, new_reviews double, old_reviews double"
 )
-KPI_STATE_SCHEMA = "scraped_at timestamp, price double, reviews double"
+KPI_STATE_SCHEMA = "ids array<bigint>, seen array<bigint>, prices array<double>, reviews array<double>"
 
+# Listings of one scrape are spread over this many state keys by a hash of the id.
+KPI_BUCKETS = 256
 
-def _decimal(x: float) -> Decimal:
-    return Decimal(repr(float(x)))
 
+def _latest_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per (scrape_id, bucket): apply arriving rows to each listing's latest row.
 
-def _latest_contribution(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (scrape_id, id): keep the latest re-scrape and emit the change it makes to the sums."""
+    Emits one change per listing whose latest row moved: the new values and,
+    for a listing seen before, the values they replace. Older re-scrapes and
+    exact repeats change nothing.
+    """
     scrape_id = key[0]
     frames = [b for b in batches if len(b)]
     if not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
-    best = rows.loc[rows["scraped_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(best["scraped_at"]):
-        return
-    price, reviews = float(best["p"]), float(best["r"])
-    state.update((pd.Timestamp(best["scraped_at"]).to_pydatetime(), price, reviews))
-    if old is None:
-        out = (scrape_id, 1, _decimal(price), _decimal(reviews))
+    rows = rows.sort_values(["id", "t"]).drop_duplicates("id", keep="last")
+    if state.exists:
+        ids, seen, prices, reviews = state.get
+        old = pd.DataFrame({"id": list(ids), "t_old": list(seen), "p_old": list(prices), "r_old": list(reviews)})
     else:
-        out = (
-            scrape_id, 0,
-            _decimal(price) - _decimal(old[1]),
-            _decimal(reviews) - _decimal(old[2]),
-        )
-    yield pd.DataFrame([out], columns=["scrape_id", "d_rows", "d_price", "d_reviews"])
-
-
-def kpi_deltas(stream: DataFrame) -> DataFrame:
+        old = pd.DataFrame({"id": pd.Series(dtype="int64"), "t_old": pd.Series(dtype="int64"),
+                            "p_old": pd.Series(dtype="float64"), "r_old": pd.Series(dtype="float64")})
+    merged = rows.merge(old, on="id", how="left")
+    changed = merged[merged["t_old"].isna() | (merged["t"] > merged["t_old"])]
+    if changed.empty:
+        return
+    kept = old[~old["id"].isin(changed["id"])]
+    state.update((
+        kept["id"].tolist() + changed["id"].tolist(),
+        kept["t_old"].astype("int64").tolist() + changed["t"].astype("int64").tolist(),
+        kept["p_old"].tolist() + changed["p"].tolist(),
+        kept["r_old"].tolist() + changed["r"].tolist(),
+    ))
+    first = changed["t_old"].isna()
+    yield pd.DataFrame({
+        "scrape_id": scrape_id,
+        "d_rows": first.astype("int64").to_numpy(),
+        "new_price": changed["p"].to_numpy(),
+        "old_price": changed["p_old"].fillna(0.0).to_numpy(),
+        "new_reviews": changed["r"].to_numpy(),
+        "old_reviews": changed["r_old"].fillna(0.0).to_numpy(),
+    })
+
+
+def kpi_deltas(stream: DataFrame, buckets: int = KPI_BUCKETS) -> DataFrame:
     """Changes to (rows, price sum, reviews sum) per scrape as rows arrive.
 
-    State is kept per (scrape_id, id), so no key holds more than one listing
-    and a scrape of any size is spread over all state partitions. A re-scrape
-    with a later ``scraped_at`` retracts the old contribution and adds the
-    new one; repeats and older re-scrapes change nothing.
+    State is kept per (scrape_id, hash bucket of id): a scrape of any size is
+    spread over ``buckets`` keys, so no key holds a whole scrape, and each
+    call handles many listings at once. Size ``buckets`` so that a bucket
+    holds a few hundred listings.
     """
     prepared = stream.select(
-        "scrape_id", "id", F.col("scraped_at").cast("timestamp").alias("scraped_at"),
-        zero_fill(clean_price("price")).alias("p"), zero_fill("reviews_per_month").alias("r"),
+        "scrape_id",
+        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
+        "id",
+        F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("t"),
+        zero_fill(clean_price("price")).alias("p"),
+        zero_fill("reviews_per_month").alias("r"),
     )
-    return prepared.groupBy("scrape_id", "id").applyInPandasWithState(
-        _latest_contribution, KPI_DELTA_SCHEMA, KPI_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
+    return prepared.groupBy("scrape_id", "bucket").applyInPandasWithState(
+        _latest_changes, KPI_DELTA_SCHEMA, KPI_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
     )
 
 
-def start_kpis(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    return _start(kpi_deltas(stream), sink, checkpoint)
+def start_kpis(stream: DataFrame, sink: str, checkpoint: str, buckets: int = KPI_BUCKETS) -> StreamingQuery:
+    return _start(kpi_deltas(stream, buckets), sink, checkpoint)
 
 
 def kpis_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Current figures per scrape: listings and truncated mean price and reviews."""
+    """Current figures per scrape: listings and truncated mean price and reviews.
+
+    Added and replaced values are summed as exact decimals, so retractions
+    cancel exactly.
+    """
+    def exact(c):
+        return F.sum(F.col(c).cast("decimal(38,12)"))
+
     sums = deltas.groupBy("scrape_id").agg(
-        F.sum("d_rows").alias("n"), F.sum("d_price").alias("p"), F.sum("d_reviews").alias("r"),
+        F.sum("d_rows").alias("n"),
+        (exact("new_price") - exact("old_price")).alias("p"),
+        (exact("new_reviews") - exact("old_reviews")).alias("r"),
     )
     return sums.select(
         "scrape_id", F.col("n").cast("long").alias("total_listings"),
