@@ -1,11 +1,10 @@
 """Keyed tables updated in steps, safe to rerun and to restart.
 
 Each applied step (for example one scrape) writes a complete new version of
-the table to ``version=<step>``; a version counts only once its folder holds
-Spark's ``_SUCCESS`` marker. The current table is the greatest complete
-version. Applying a step that already has a complete version is skipped, so
-a rerun, or a restart after a stop in the middle of a step, ends with the
-same table.
+the table as a write-once step folder (see :mod:`quartier.sources.folders`).
+The current table is the complete version of the greatest step. Applying a
+step that already has a complete version is skipped, so a rerun, or a
+restart after a stop in the middle of a step, ends with the same table.
 """
 
 from __future__ import annotations
@@ -13,40 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quartier.sources.folders import step_paths, write_step
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
     def versions(self) -> list[int]:
-        """Complete versions, ascending."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        """Steps with a complete version, ascending."""
+        return sorted(step_paths(self.spark, self.path))
 
     def has_version(self, step: int) -> bool:
-        return step in self.versions()
+        return step in step_paths(self.spark, self.path)
 
     def current(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        paths = step_paths(self.spark, self.path)
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.path}/version={versions[-1]}")
+        return self.spark.read.parquet(paths[max(paths)])
 
     def upsert(self, step: int, rows: DataFrame, key: str, order: str) -> None:
         """Write version ``step``: the current table with ``rows`` upserted by ``key``.
@@ -58,4 +43,4 @@ class VersionedTable:
         merged = rows if current is None else current.unionByName(rows)
         w = Window.partitionBy(key).orderBy(F.col(order).desc())
         latest = merged.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
-        latest.write.mode("overwrite").parquet(f"{self.path}/version={step}")
+        write_step(latest, self.path, step)

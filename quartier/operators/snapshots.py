@@ -46,8 +46,10 @@ def market_listings(listings: DataFrame, scrape_id: int | None = None) -> DataFr
 
 
 def write_snapshot(listings: DataFrame, path: str) -> None:
-    """Write the snapshot table partitioned by scrape, replacing an earlier one."""
-    snapshot_listings(listings).write.mode("overwrite").partitionBy("scrape_id").parquet(path)
+    """Publish the snapshot table partitioned by scrape as a new version under ``path``."""
+    from quartier.sources.folders import publish
+
+    publish(snapshot_listings(listings), path, partition_by=("scrape_id",))
 
 
 def current_listings(listings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartier.operators import features as feat
 from quartier.operators.snapshots import snapshot_listings
+from quartier.sources.folders import publish
 from quartier.plans.context import LISTING_FEATURES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob
 
 
@@ -25,10 +26,9 @@ def scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_scaler_stats(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Fit the scaler and write it so later scoring reuses it."""
+    """Fit the scaler and publish it (a new version under ``path``) so later scoring reuses it."""
     stats = scaler_stats(spark, tables_dir)
-    stats.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish(stats.coalesce(1), path))
 
 
 def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

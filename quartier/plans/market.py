@@ -9,6 +9,7 @@ from quartier.functions.cleaning import clean_price, is_missing, zero_fill
 from quartier.operators import reports, snapshots
 from quartier.operators.features import prepare_features
 from quartier.plans.context import SQL_CLEANED_ROWS, SQL_FEATURES, SQL_MARKET, MarketJob
+from quartier.sources.folders import publish
 from quartier.sources.tables import load_segment_runs, read_listings, run_for
 
 # Room types the segmentation recognises, matched exactly.
@@ -84,7 +85,7 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str,
         F.size("problems") > 0
     )
     if quarantine_path:
-        flagged.write.mode("overwrite").partitionBy("scrape_id").parquet(quarantine_path)
+        publish(flagged, quarantine_path, partition_by=("scrape_id",))
     return flagged
 
 

@@ -17,6 +17,7 @@ from quartier.operators import reports, silhouette as sil
 from quartier.operators.kmeans import assign_to_centres, centre_members, mllib_kmeans
 from quartier.plans.context import MarketJob
 from quartier.session import output_root
+from quartier.sources.folders import publish
 from quartier.sources.tables import run_for
 
 
@@ -36,9 +37,7 @@ def save_model(spark: SparkSession, path: str, job: MarketJob, centres: list[lis
         "stds": job.prepared.stds,
         "centres": centres,
     }
-    spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    publish(spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1), path)
 
 
 def kmeans_scaled(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -68,7 +67,7 @@ def profile_raw_segments(spark: SparkSession, tables_dir: str,
             [(j, s, run.features[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
             "cluster int, slot int, feature string, value double",
         )
-        long.write.mode("overwrite").parquet(centres_path)
+        publish(long, centres_path)
     profile = reports.centroid_profile(spark, centres, run.features, run.selected)
     members = centre_members(job.prepared.df, vec, centres).select("cluster", "members")
     return members.join(profile, "cluster").select("cluster", "members", *[f"`{s}`" for s in run.selected])
@@ -108,17 +107,22 @@ def segment_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     report = reports.segment_report(labelled)
     if out_dir:
         names = job.run.features
-        spark.createDataFrame(
+        centres_long = spark.createDataFrame(
             [(j, s, names[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
             "cluster int, slot int, feature string, value double",
-        ).write.mode("overwrite").parquet(f"{out_dir}/centres")
-        report.write.mode("overwrite").parquet(f"{out_dir}/report")
+        )
+        publish(centres_long, f"{out_dir}/centres")
+        publish(report, f"{out_dir}/report")
         write_layers(labelled, out_dir)
     return report
 
 
 def write_layers(labelled: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write the three point layers, each to its own folder, replacing earlier versions."""
+    """Publish the three point layers, each as a new version in its own folder.
+
+    The new version replaces the earlier ones for readers (see
+    :func:`quartier.sources.folders.latest`); returns the rows read back.
+    """
     layers = {
         "cluster": reports.cluster_layer(labelled),
         "room_type": reports.room_type_layer(labelled),
@@ -127,8 +131,7 @@ def write_layers(labelled: DataFrame, out_dir: str) -> dict[str, int]:
     written = {}
     for name, layer in layers.items():
         path = f"{out_dir}/layers/{name}"
-        layer.write.mode("overwrite").parquet(path)
-        written[name] = layer.sparkSession.read.parquet(path).count()
+        written[name] = layer.sparkSession.read.parquet(publish(layer, path)).count()
     return written
 
 
@@ -142,9 +145,9 @@ def evaluate_segment_silhouettes(spark: SparkSession, tables_dir: str,
     placed = sil.profile(samples, reports.SILHOUETTE_GAP)
     scored = report.join(placed.select("id", "silhouette", "rank", "position"), "id")
     if out_dir:
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
-        sil.silhouette_score(samples).write.mode("overwrite").parquet(f"{out_dir}/mean_silhouette")
-        placed.write.mode("overwrite").parquet(f"{out_dir}/silhouette_plot")
+        publish(scored, f"{out_dir}/scored")
+        publish(sil.silhouette_score(samples), f"{out_dir}/mean_silhouette")
+        publish(placed, f"{out_dir}/silhouette_plot")
     return scored
 
 
@@ -208,14 +211,12 @@ def publish_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     job = job or MarketJob(spark, tables_dir, purpose="main")
     out_dir = out_dir or output_root(spark)
-    reports.headline_figures(job.prepared.df).write.mode("overwrite").parquet(f"{out_dir}/headline")
+    publish(reports.headline_figures(job.prepared.df), f"{out_dir}/headline")
     labelled = job.prepared.df.join(job.main_labels.labels.select("id", "cluster"), "id")
     write_layers(labelled, out_dir)
-    elbow_curve(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/elbow")
-    evaluation.compare_k_silhouette(spark, tables_dir).write.mode("overwrite").parquet(
-        f"{out_dir}/silhouette_by_k"
-    )
-    reports.price_tenure_points(labelled).write.mode("overwrite").parquet(f"{out_dir}/price_tenure")
+    publish(elbow_curve(spark, tables_dir), f"{out_dir}/elbow")
+    publish(evaluation.compare_k_silhouette(spark, tables_dir), f"{out_dir}/silhouette_by_k")
+    publish(reports.price_tenure_points(labelled), f"{out_dir}/price_tenure")
     return out_dir
 
 

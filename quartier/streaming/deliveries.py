@@ -3,9 +3,9 @@
 Deliveries are read one per trigger in arrival order. A stateful
 de-duplication on (path, body digest) skips a re-delivery that arrives after
 its original, across restarts. Each micro-batch is validated like the batch
-ingest and written under ``batch_id=<n>`` folders of the three outputs; a
-replayed batch overwrites its own folders, so restarts never repeat or lose
-rows.
+ingest and written once per batch into step folders of the three outputs; a
+replayed batch reuses a complete earlier write, so restarts never repeat or
+lose rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartier.sources import csv_files
+from quartier.sources.folders import read_steps, write_step
 
 OUTPUTS = ("accepted", "rejected_files", "rejected_records")
 
@@ -30,7 +31,7 @@ def start_ingest(deliveries: DataFrame, out_dir: str, checkpoint: str) -> Stream
             "rejected_records": result.rejected_records,
         }
         for name, frame in frames.items():
-            frame.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+            write_step(frame, f"{out_dir}/{name}", batch_id)
 
     return (
         fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -40,4 +41,4 @@ def start_ingest(deliveries: DataFrame, out_dir: str, checkpoint: str) -> Stream
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One output of the streaming ingest over all processed batches."""
-    return spark.read.option("basePath", f"{out_dir}/{name}").parquet(f"{out_dir}/{name}").drop("batch_id")
+    return read_steps(spark, f"{out_dir}/{name}")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quartier.functions.cleaning import clean_price, zero_fill
 from quartier.operators.features import assemble, scale_expression
 from quartier.functions.vectors import with_nearest
+from quartier.sources.folders import step_paths, write_step
 
 ROW_KEY = ["id", "scrape_id", "scraped_at"]
 
@@ -174,24 +175,19 @@ def start_centre_updates(stream: DataFrame, centres_dir: str, checkpoint: str, f
     For centre j with weight w and a batch adding m rows with sum S:
     ``c <- (decay * w * c + S) / (decay * w + m)`` and ``w <- decay * w + m``
     (the mini-batch rule of streaming k-means). Each batch writes the new
-    centres to ``centres_dir/batch=<id>``; a replayed batch rewrites the same
-    folder from the previous batch's centres, so restarts give the same
+    centres once per batch into a step folder of ``centres_dir``; a replayed
+    batch reuses its complete earlier write, so restarts give the same
     result.
     """
     spark = stream.sparkSession
     k, dims = len(initial_centres), len(features)
 
     def previous(batch_id: int):
-        for b in range(batch_id - 1, -1, -1):
-            try:
-                rows = spark.read.parquet(f"{centres_dir}/batch={b}").collect()
-            except Exception as exc:  # no centres were written for that batch
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    continue
-                raise
-            rows = sorted(rows, key=lambda r: r["cluster"])
-            return [list(r["centre"]) for r in rows], [float(r["weight"]) for r in rows]
-        return [list(c) for c in initial_centres], [0.0] * k
+        earlier = {b: p for b, p in step_paths(spark, centres_dir).items() if b < batch_id}
+        if not earlier:
+            return [list(c) for c in initial_centres], [0.0] * k
+        rows = sorted(spark.read.parquet(earlier[max(earlier)]).collect(), key=lambda r: r["cluster"])
+        return [list(r["centre"]) for r in rows], [float(r["weight"]) for r in rows]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         centres, weights = previous(batch_id)
@@ -214,9 +210,8 @@ def start_centre_updates(stream: DataFrame, centres_dir: str, checkpoint: str, f
                 out.append((j, c, w + m))
             else:
                 out.append((j, centres[j], w))
-        spark.createDataFrame(out, "cluster int, centre array<double>, weight double").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{centres_dir}/batch={batch_id}")
+        write_step(spark.createDataFrame(out, "cluster int, centre array<double>, weight double").coalesce(1),
+                   centres_dir, batch_id)
 
     return (
         stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
@@ -226,6 +221,8 @@ def start_centre_updates(stream: DataFrame, centres_dir: str, checkpoint: str, f
 
 def latest_centres(spark: SparkSession, centres_dir: str) -> DataFrame:
     """Centres after the last processed batch: (batch, cluster, centre, weight)."""
-    history = spark.read.option("basePath", centres_dir).parquet(centres_dir)
-    last = history.agg(F.max("batch")).first()[0]
-    return history.filter(F.col("batch") == F.lit(last)).select("batch", "cluster", "centre", "weight")
+    steps = step_paths(spark, centres_dir)
+    last = max(steps)
+    return spark.read.parquet(steps[last]).select(
+        F.lit(last).cast("long").alias("batch"), "cluster", "centre", "weight"
+    )
