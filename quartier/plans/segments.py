@@ -144,12 +144,12 @@ def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = MarketJob(spark, tables_dir)
     run = job.run
     dims = len(run.features)
-    from quartier.session import materialize
+    from quartier.session import broadcast_if_small, materialize
 
     rows = materialize(assemble(snapshot_listings(job.listings), run.features, run.as_of,
                                 keep=("scrape_id",)).select("scrape_id", "id", "features"))
-    stats = feature_stats(rows, "features", dims, ["scrape_id"])
-    scaled = rows.join(F.broadcast(stats), "scrape_id").select(
+    stats = broadcast_if_small(feature_stats(rows, "features", dims, ["scrape_id"]))
+    scaled = rows.join(stats, "scrape_id").select(
         "scrape_id", "id",
         scale_expression("features", [F.col(f"mean_{s}") for s in range(dims)],
                          [F.col(f"std_{s}") for s in range(dims)]).alias("scaled_features"),
@@ -175,21 +175,24 @@ def label_with_model(rows: DataFrame, model, keep=("scrape_id",)) -> DataFrame:
 def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings moving between segments from each scrape to the next, under one fixed model.
 
-    The scrape sequence (one row per scrape) is small; the labels of each
-    scrape are joined to those of the next scrape on the listing id.
+    Each scrape is paired with the next scrape present (a table of one row
+    per scrape, joined by broadcast after its size is checked); the labels of
+    each scrape are joined to those of the next scrape on the listing id.
     """
     from pyspark.sql import Window
 
     from quartier.plans.context import fit_market_model
+    from quartier.session import broadcast_if_small
 
     job = MarketJob(spark, tables_dir)
     model = fit_market_model(spark, tables_dir)
     labels = label_with_model(snapshot_listings(job.listings), model).select("scrape_id", "id", "cluster")
+    # One row per scrape: ordering this small table in a single task is cheap.
     scrapes = labels.select("scrape_id").distinct()
     following = scrapes.select(
         "scrape_id", F.lead("scrape_id").over(Window.orderBy("scrape_id")).alias("to_scrape")
     ).filter(F.col("to_scrape").isNotNull())
-    start = labels.join(F.broadcast(following), "scrape_id").select(
+    start = labels.join(broadcast_if_small(following), "scrape_id").select(
         F.col("scrape_id").alias("from_scrape"), "to_scrape", "id", F.col("cluster").alias("from_cluster")
     )
     end = labels.select(

@@ -56,3 +56,21 @@ def output_root(spark: SparkSession) -> str:
             f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
         )
     return f"{base.rstrip('/')}/quartier-out-{uuid.uuid4().hex[:12]}"
+
+
+# Largest lookup table joined by broadcast when its size is only known at run time.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The rows are counted first (the table is materialised), so a broadcast
+    never depends on a guess about how large a derived table is.
+    """
+    from pyspark.sql import functions as F
+
+    kept = materialize(df)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
