@@ -306,3 +306,26 @@ SELECT count(*) AS total_listings,
   CAST(trunc(sum(CAST(reviews_per_month AS DECIMAL(38, 12))) / count(*)) AS BIGINT) AS avg_reviews
 FROM feats
 """
+
+
+def host_since_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-null host-start texts that give no tenure, with row and listing counts.
+
+    The companion of :func:`price_parse_failures` for data-quality follow-up:
+    every listings row counts, exact repeats included.
+    """
+    from quartier.functions.cleaning import parse_host_since
+
+    listings = read_listings(spark, tables_dir)
+    return (
+        listings.select("host_since", "id")
+        .filter(F.col("host_since").isNotNull() & parse_host_since("host_since").isNull())
+        .groupBy(F.col("host_since").alias("host_since_text"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("listings"))
+    )
+
+
+HOST_SINCE_PARSE_FAILURES_SQL = "WITH " + SQL_CLEANED_ROWS.format(source="listings") + """
+SELECT host_since AS host_since_text, count(*) AS rows, count(DISTINCT id) AS listings
+FROM cleaned WHERE host_since IS NOT NULL AND hsd IS NULL GROUP BY host_since
+"""

@@ -329,3 +329,21 @@ ELBOW_CURVE_REPRODUCIBLE_SQL = "WITH " + SQL_FEATURES + "," + ",".join(
     f"FROM segment_runs r WHERE r.purpose = 'elbow' AND r.k = {k}"
     for k in range(2, 11)
 )
+
+
+def segment_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final centres of the main reproducible segmentation: (cluster, slot, feature, value).
+
+    This is the model table that labelling jobs load; with the scaler
+    statistics it is all that is needed to assign new rows.
+    """
+    job = MarketJob(spark, tables_dir)
+    return job.main_labels.centres_frame(spark, job.run.features)
+
+
+SEGMENT_CENTRES_SQL = "WITH " + SQL_MAIN_LABELS + """,
+names AS (SELECT * FROM """ + "(VALUES " + ", ".join(
+    f"({i}, '{n}')" for i, n in enumerate(LISTING_FEATURES)) + """) AS t(slot, feature))
+SELECT CAST(c.cluster AS INTEGER) AS cluster, CAST(c.slot AS INTEGER) AS slot, names.feature, c.cv AS value
+FROM km_c5 c JOIN names USING (slot)
+"""
