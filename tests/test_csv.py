@@ -85,3 +85,23 @@ def test_csv_scan_keeps_redeliveries_and_pads_short_records(spark):
         (1, 2, 1, "a", "2"), (1, 2, 2, "b", None), (1, 2, 3, "c", None),
     ]
     assert len(got) == 12
+
+
+def test_restartable_batch_ingest_commits_each_file_once(spark):
+    import tempfile
+
+    from quartier.plans.ingest import read_committed, run_ingest
+
+    t = dt.datetime(2026, 6, 1)
+    body = HEADER + "\n" + record(1) + "\n" + record(2) + "\n"
+    first = files_frame(spark, [(20, "a.csv", t, body), (21, "b.csv", t, HEADER + "\n" + record(3) + "\n")])
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    run_ingest(spark, first, out)
+    # The same files again plus a re-delivery of a.csv and one new file.
+    again = files_frame(spark, [
+        (20, "a.csv", t, body), (21, "b.csv", t, HEADER + "\n" + record(3) + "\n"),
+        (22, "a.csv", t + dt.timedelta(days=2), body), (23, "c.csv", t, HEADER + "\n" + record(4) + "\n"),
+    ])
+    run_ingest(spark, again, out)
+    accepted = sorted((r["file_id"], r["record_no"], r["id"]) for r in read_committed(spark, out, "accepted").collect())
+    assert accepted == [(20, 1, 1), (20, 2, 2), (21, 1, 3), (23, 1, 4)]
