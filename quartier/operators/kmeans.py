@@ -11,7 +11,7 @@ the last update.
 Each update is one pass over the rows: every Arrow batch is assigned with
 NumPy, and Spark sums the members' coordinates per (model, centre) as exact
 decimals with map-side partial aggregation. Only the centres
-(models x k x d numbers) travel to and from the driver. Several
+(models x k x d numbers) travel to and from the Spark driver. Several
 models (one per scrape, or one per configured k) are fitted in the same
 passes by keying rows with their model.
 """
@@ -144,7 +144,7 @@ def lloyd_updates(rows: DataFrame, model: dict, dims: int, updates: int) -> dict
 
     Coordinates are summed as decimals (each double read as its shortest
     decimal form), so member sums are exact and independent of summation
-    order; the mean is then rounded half away from zero on the driver.
+    order; the mean is then rounded half away from zero on the Spark driver.
     """
     model = {g: [list(c) for c in cs] for g, cs in model.items()}
     for _ in range(updates):

@@ -67,7 +67,7 @@ def load_segment_runs(spark: SparkSession, tables_dir: str) -> list[SegmentRun]:
     """All run settings, ordered by run id.
 
     The settings table is configuration (a handful of rows that does not grow
-    with the data), so it is read onto the driver.
+    with the data), so it is read onto the Spark driver.
     """
     rows = read_table(spark, tables_dir, "segment_runs").orderBy("run_id").collect()
     return [
