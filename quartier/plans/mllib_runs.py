@@ -117,7 +117,7 @@ def segment_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return report
 
 
-def write_layers(labelled: DataFrame, out_dir: str) -> dict[str, int]:
+def write_layers(labelled: DataFrame, out_dir: str, fmt: str = "parquet") -> dict[str, int]:
     """Publish the three point layers, each as a new version in its own folder.
 
     The new version replaces the earlier ones for readers (see
@@ -131,7 +131,7 @@ def write_layers(labelled: DataFrame, out_dir: str) -> dict[str, int]:
     written = {}
     for name, layer in layers.items():
         path = f"{out_dir}/layers/{name}"
-        written[name] = layer.sparkSession.read.parquet(publish(layer, path)).count()
+        written[name] = layer.sparkSession.read.format(fmt).load(publish(layer, path, fmt=fmt)).count()
     return written
 
 

@@ -100,6 +100,30 @@ def _none_if_empty(value: str) -> str | None:
     return value if value != "" else None
 
 
+# ---------------------------------------------------------------------------
+# CSV files in storage
+
+
+def read_csv(spark, paths, schema=None, required: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files with a header, quoted multi-line fields and doubled quotes.
+
+    Without ``schema`` the types are inferred (an extra pass over the data);
+    pass one for large inputs. A multi-line CSV file cannot be split, so each
+    file is one task; many files are read in parallel. ``required`` columns
+    are checked up front and all missing ones are named in one error.
+    """
+    reader = (
+        spark.read.option("header", True).option("multiLine", True)
+        .option("quote", '"').option("escape", '"').option("sep", ",")
+    )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(paths)
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+    return df
+
+
 # ---------------------------------------------------------------------------
 # Raw scan: one row per (file, record, header field)
 

@@ -38,14 +38,15 @@ def _complete_children(spark: SparkSession, folder: str, prefix: str) -> list[st
     return sorted(found)
 
 
-def publish(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version under ``folder`` and return its path."""
+def publish(df: DataFrame, folder: str, partition_by: tuple[str, ...] = (),
+            fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version under ``folder`` (Parquet or JSON lines) and return its path."""
     name = f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{folder.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 
@@ -55,11 +56,11 @@ def latest(spark: SparkSession, folder: str) -> str | None:
     return f"{folder.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+def read_latest(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     path = latest(spark, folder)
     if path is None:
         raise FileNotFoundError(f"no complete version under {folder}")
-    return spark.read.parquet(path)
+    return spark.read.format(fmt).load(path)
 
 
 def step_paths(spark: SparkSession, folder: str) -> dict[int, str]:
