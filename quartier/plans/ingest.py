@@ -63,7 +63,7 @@ def run_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> str:
     if seen_digests is not None:
         files = files.join(seen_digests, ["path", "digest"], "left_anti")
     files = materialize(files)
-    result = csv_files.ingest(files.drop("digest"))
+    result = csv_files.ingest(files.drop("digest"), persist=True)
     tag = F.lit(run_id).alias("run_id")
     result.accepted.select("*", tag).write.mode("append").partitionBy("run_id").parquet(
         f"{out_dir}/accepted"

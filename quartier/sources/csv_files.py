@@ -268,10 +268,15 @@ OUTPUT_COLUMNS = ("file_id", "record_no", *REQUIRED_COLUMNS)
 class IngestResult:
     """Accepted rows and both quarantines of one ingest over a set of deliveries."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, persist: bool = False):
         parsed = spread_files(files.select("file_id", "path", "body")).mapInPandas(
             _align_batches(REQUIRED_COLUMNS), ALIGNED_SCHEMA
         )
+        if persist:
+            # All three outputs read the tokenised records: tokenise once.
+            from quartier.session import materialize
+
+            parsed = materialize(parsed)
         self.file_status = parsed.filter("record_no = 0").select("file_id", "file_error")
         self.rejected_files = (
             self.file_status.filter(F.col("file_error").isNotNull())
@@ -285,8 +290,11 @@ class IngestResult:
         )
 
 
-def ingest(files: DataFrame, skip_redeliveries: bool = True) -> IngestResult:
-    """Validate deliveries and split them into accepted rows and quarantines."""
+def ingest(files: DataFrame, skip_redeliveries: bool = True, persist: bool = False) -> IngestResult:
+    """Validate deliveries and split them into accepted rows and quarantines.
+
+    Set ``persist`` when more than one of the outputs will be written.
+    """
     if skip_redeliveries:
         files = first_deliveries(files)
-    return IngestResult(files)
+    return IngestResult(files, persist)

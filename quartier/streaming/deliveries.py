@@ -24,7 +24,7 @@ def start_ingest(deliveries: DataFrame, out_dir: str, checkpoint: str) -> Stream
     fresh = deliveries.withColumn("_digest", F.sha2(F.col("body"), 256)).dropDuplicates(["path", "_digest"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = csv_files.ingest(batch.drop("_digest"), skip_redeliveries=True)
+        result = csv_files.ingest(batch.drop("_digest"), skip_redeliveries=True, persist=True)
         frames = {
             "accepted": result.accepted,
             "rejected_files": result.rejected_files,
