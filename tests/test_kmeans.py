@@ -105,3 +105,24 @@ def test_round_half_away_from_zero():
     assert round6(0.0000005) == 0.000001
     assert round6(-0.0000005) == -0.000001
     assert round6(1.2345674) == 1.234567
+
+
+def test_each_scrape_fit_equals_a_fit_on_that_scrape_alone(spark, small_tables):
+    from quartier.operators.features import prepare_features
+    from quartier.operators.snapshots import market_listings
+    from quartier.plans.segments import segment_each_scrape
+    from quartier.sources.tables import read_listings
+
+    job = MarketJob(spark, small_tables)
+    per_scrape = segment_each_scrape(spark, small_tables)
+    listings = read_listings(spark, small_tables)
+    scrapes = sorted(r[0] for r in listings.select("scrape_id").distinct().collect())
+    for scrape_id in (scrapes[0], scrapes[-1]):
+        prepared = prepare_features(market_listings(listings, scrape_id), job.run.features, job.run.as_of)
+        single = reproducible_kmeans(prepared.df, "scaled_features", 4)
+        want = {r["id"]: (r["cluster"], round(r["distance"], 9)) for r in single.labels.collect()}
+        got = {
+            r["id"]: (r["cluster"], round(r["distance"], 9))
+            for r in per_scrape.filter(F.col("scrape_id") == scrape_id).collect()
+        }
+        assert got == want
