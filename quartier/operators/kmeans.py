@@ -269,6 +269,23 @@ def mllib_kmeans(df: DataFrame, vec: str, k: int, seed: int, max_iter: int) -> l
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
+def mllib_fits(df: DataFrame, vec: str, settings: Sequence[tuple[int, int, int]]) -> list[list[list[float]]]:
+    """Several MLlib fits (k, seed, max_iter) over one cached copy of the vectors."""
+    from pyspark import StorageLevel
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    data = df.select(array_to_vector(F.col(vec)).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = []
+        for k, seed, max_iter in settings:
+            model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=max_iter).fit(data)
+            out.append([list(map(float, c)) for c in model.clusterCenters()])
+        return out
+    finally:
+        data.unpersist()
+
+
 def centre_members(df: DataFrame, vec: str, centres: list[list[float]]) -> DataFrame:
     """(cluster, members, centre) with members counted by nearest centre, ties to the lower label."""
     spark = df.sparkSession

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.operators import reports, silhouette as sil
-from quartier.operators.kmeans import assign_to_centres, centre_members, mllib_kmeans
+from quartier.operators.kmeans import assign_to_centres, centre_members, mllib_fits, mllib_kmeans
 from quartier.plans.context import MarketJob
 from quartier.session import output_root
 from quartier.sources.folders import publish
@@ -77,15 +77,16 @@ def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares of an MLlib fit for every elbow run."""
     job = MarketJob(spark, tables_dir)
     rows = []
-    for run in job.runs:
-        if run.purpose != "elbow":
-            continue
-        vec = job.prepared.vectors(run.space)
-        centres = mllib_kmeans(job.prepared.df, vec, run.k, run.seed, run.max_iter)
-        labels = assign_to_centres(job.prepared.df, vec, centres)
-        total = labels.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
-        rows.append((run.run_id, run.k, float(total or 0.0)))
-    return spark.createDataFrame(rows, "run_id bigint, k int, wcss double")
+    runs = [run for run in job.runs if run.purpose == "elbow"]
+    for space in sorted({run.space for run in runs}):
+        group = [run for run in runs if run.space == space]
+        vec = job.prepared.vectors(space)
+        fits = mllib_fits(job.prepared.df, vec, [(r.k, r.seed, r.max_iter) for r in group])
+        for run, centres in zip(group, fits):
+            labels = assign_to_centres(job.prepared.df, vec, centres)
+            total = labels.agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
+            rows.append((run.run_id, run.k, float(total or 0.0)))
+    return spark.createDataFrame(sorted(rows), "run_id bigint, k int, wcss double")
 
 
 def _segment(job: MarketJob) -> tuple[DataFrame, list[list[float]]]:
