@@ -329,3 +329,44 @@ HOST_SINCE_PARSE_FAILURES_SQL = "WITH " + SQL_CLEANED_ROWS.format(source="listin
 SELECT host_since AS host_since_text, count(*) AS rows, count(DISTINCT id) AS listings
 FROM cleaned WHERE host_since IS NOT NULL AND hsd IS NULL GROUP BY host_since
 """
+
+
+def refresh_current_listings(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+    """Upsert every scrape, in ascending order, into a current-listings table kept at ``table_dir``.
+
+    Each scrape writes a complete new version of the table once (a write-once
+    step folder); scrapes that already have a version are skipped, so a rerun
+    or a restart after a stop leaves the same table. Returns the current
+    table with the output columns of :func:`current_listings`.
+    """
+    from quartier.sources.folders import step_paths, write_step
+
+    snaps = snapshots.snapshot_listings(read_listings(spark, tables_dir))
+    scrape_ids = [r[0] for r in snaps.select("scrape_id").distinct().orderBy("scrape_id").collect()]
+    for scrape_id in scrape_ids:
+        done = step_paths(spark, table_dir)
+        if scrape_id in done:
+            continue
+        current = spark.read.parquet(done[max(done)]) if done else None
+        merged = snapshots.merge_scrape(current, snaps.filter(F.col("scrape_id") == F.lit(scrape_id)))
+        write_step(merged, table_dir, scrape_id)
+    done = step_paths(spark, table_dir)
+    return spark.read.parquet(done[max(done)]).drop("seen_scrapes")
+
+
+def neighbourhood_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per (district, segment) with the segment's share of the district.
+
+    Segments are the main reproducible labels; counts are aggregated per
+    (district, segment) first, so a district holding most listings only
+    meets partial aggregation.
+    """
+    job = MarketJob(spark, tables_dir)
+    labelled = job.prepared.df.select("id", "neighbourhood").join(
+        job.main_labels.labels.select("id", "cluster"), "id"
+    )
+    counts = labelled.groupBy("neighbourhood", "cluster").agg(F.count(F.lit(1)).alias("listings"))
+    totals = counts.groupBy("neighbourhood").agg(F.sum("listings").alias("_total"))
+    return counts.join(totals, "neighbourhood").select(
+        "neighbourhood", "cluster", "listings", (F.col("listings") / F.col("_total")).alias("share")
+    )

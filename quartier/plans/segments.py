@@ -347,3 +347,10 @@ names AS (SELECT * FROM """ + "(VALUES " + ", ".join(
 SELECT CAST(c.cluster AS INTEGER) AS cluster, CAST(c.slot AS INTEGER) AS slot, names.feature, c.cv AS value
 FROM km_c5 c JOIN names USING (slot)
 """
+
+
+NEIGHBOURHOOD_SEGMENT_MIX_SQL = _LABELLED + """
+SELECT neighbourhood, cluster, count(*) AS listings,
+  count(*) / sum(count(*)) OVER (PARTITION BY neighbourhood) AS share
+FROM labelled GROUP BY neighbourhood, cluster
+"""

@@ -45,3 +45,12 @@ def test_segment_refresh_rerun_gives_same_table(spark, small_tables):
     assert table.versions() == versions
     ids = [r[0] for r in first]
     assert len(ids) == len(set(ids))
+
+
+def test_current_listings_refresh_is_restartable(spark, small_tables):
+    from quartier.plans.market import refresh_current_listings
+
+    folder = tempfile.mkdtemp(prefix="current-")
+    first = rows(refresh_current_listings(spark, small_tables, folder))
+    again = rows(refresh_current_listings(spark, small_tables, folder))
+    assert first == again == rows(current_listings(read_listings(spark, small_tables)))
