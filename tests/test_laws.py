@@ -101,3 +101,24 @@ def test_feature_profiles_count_every_market_row(spark, small_tables, job):
     assert all(r["rows"] == job.prepared.rows for r in rows)
     drift = features.feature_drift_by_scrape(spark, small_tables).collect()
     assert all(r["std"] >= 0 for r in drift)
+
+
+def test_sampled_silhouette_matches_exact_on_small_markets(spark, small_tables):
+    exact = evaluation.silhouette_samples(spark, small_tables).collect()
+    approx = {r["cluster"]: r for r in evaluation.approx_silhouette(spark, small_tables).collect()}
+    overall = sum(r["silhouette"] for r in exact) / len(exact)
+    assert approx[None]["rows"] == len(exact)
+    assert approx[None]["mean_silhouette"] == pytest.approx(overall, abs=1e-9)
+    for cluster in {r["cluster"] for r in exact}:
+        members = [r["silhouette"] for r in exact if r["cluster"] == cluster]
+        assert approx[cluster]["rows"] == len(members)
+        assert approx[cluster]["mean_silhouette"] == pytest.approx(sum(members) / len(members), abs=1e-9)
+
+
+def test_stability_report_shape(spark, small_tables):
+    rows = mllib_runs.cluster_stability_across_seeds(spark, small_tables).collect()
+    assert {r["variant"] for r in rows} == {"seed", "partitions"}
+    for r in rows:
+        assert 1 <= r["centres"] <= 4
+        assert r["wcss"] >= 0
+        assert r["ari_vs_baseline"] is None or -1.0 <= r["ari_vs_baseline"] <= 1.0
