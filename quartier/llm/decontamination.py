@@ -32,7 +32,7 @@ def contaminated_documents(
     """One row a document: what of it repeats benchmark passages.
 
     A passage is ``window`` consecutive words of an item (item_id, text), or a
-    whole shorter item. Columns: doc_id, n_words, n_hit (words inside any
+    whole shorter item. Columns: doc_id, key (see ``row_key``), n_words, n_hit (words inside any
     passage), n_items and item_ids (items with passages here, ids as sorted
     strings), n_near (items whose rarest terms lie close together here, in any
     order), contaminated (hit words are at least ``share`` of all).
@@ -68,7 +68,7 @@ def contaminated_documents(
         own.select("doc_id", "key", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
         .join(hit, "key", "left").join(named, "key", "left").join(near, "key", "left")
         .select(
-            "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            "doc_id", "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
             F.coalesce("n_near", F.lit(0)).alias("n_near"))
         .withColumn("n_items", F.size("item_ids").cast("long"))
