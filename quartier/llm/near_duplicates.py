@@ -32,6 +32,8 @@ TOKENS = 64
 SMALL_NODE = 12
 #: Larger nodes too are compared exhaustively as long as all of them together take so many comparisons a set.
 COMPARISONS = 4
+#: Comparisons a set, between components, that blocks may take: most end at the minwise tokens, a few nanoseconds each.
+BLOCK_COMPARISONS = 1000
 FURTHER_LEVELS = 12
 BLOCK = 256
 #: Of the tokens, a pair whose similarity is at the threshold agrees in fewer with a chance below 1 in 10,000.
@@ -245,20 +247,23 @@ def _links(keyed: DataFrame, sets: DataFrame, words: int, similarity: float, rec
         if nodes.isEmpty():
             break
         groups = connected_components(links).withColumnRenamed("node", "set_key")
-        # Nodes of several trees with the same pivot hold much the same documents: they count as one.
+        # Nodes of several trees whose pivots are connected hold much the same documents: they count as one.
+        of_pivot = groups.select(F.col("set_key").alias("first"), F.col("component").alias("pivot"))
+        merged = nodes.select("node", F.col("pivot").alias("first"), "set_key").join(of_pivot, "first", "left").select(
+            "node", F.coalesce("pivot", "first").alias("pivot"), "set_key")
         together = stored(
-            nodes.select("pivot", "set_key").distinct().join(groups, "set_key", "left")
+            merged.select("pivot", "set_key").distinct().join(groups, "set_key", "left")
             .withColumn("component", F.coalesce("component", "set_key")), "together")
         parts = stored(together.groupBy("pivot", "component").agg(F.count("*").alias("n")), "parts")
         mixed = parts.groupBy("pivot").agg(((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("pairs > 0")
         left = mixed.agg(F.sum("pairs")).first()[0]
         if not left:
             break
-        if left <= 8 * COMPARISONS * count or left > before / 2 or level == FURTHER_LEVELS:  # copies stay together however deep
+        if left <= BLOCK_COMPARISONS * count or left > before / 2 or level == FURTHER_LEVELS:  # copies stay together however deep
             found = _across(together, parts.join(mixed, "pivot"), keyed, sets, words, similarity)
             return links.union(found).distinct()
         before = left
-        onward = nodes.join(mixed.select("pivot"), "pivot").select("node", "set_key").join(sets.select("set_key", "tokens"), "set_key")
+        onward = merged.join(mixed.select("pivot"), "pivot").select("node", "set_key").join(sets.select("set_key", "tokens"), "set_key")
         paths = stored(onward.mapInArrow(_branch(0, 1), "node long, set_key long"), "paths")
         about = paths.groupBy("node").agg(F.count("*").alias("held"), F.min("set_key").alias("pivot")).where("held > 1")
         nodes = stored(paths.join(about, "node"), "nodes")
