@@ -118,7 +118,7 @@ def _examples(buckets: np.ndarray, terms: tuple[tuple[str, ...], ...]):
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, features: int = 1000, swap_penalty: float = 1.0,
-    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, steps: int = 500, id_column: str = "doc_id", text_column: str = "text",
+    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, steps: int = 200, id_column: str = "doc_id", text_column: str = "text",
 ) -> ToxicityModel:
     """Fit to the documents that ``labels`` (doc_id, toxic) marks.
 
@@ -160,16 +160,17 @@ def fit_toxicity(
 def _fit(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, swap_penalty: float, steps: int) -> tuple[np.ndarray, float]:
     """Logistic regression by Adam; toxic texts, which are fewer, weigh more."""
     weight = np.where(y > 0, np.sqrt((y == 0).sum() / max(1, (y > 0).sum())), 1.0)
-    weight /= weight.sum()
-    w, first, second = np.zeros(x.shape[1] + 1), 0.0, 0.0
+    weight = (weight / weight.sum()).astype(np.float32)
+    y, across = y.astype(np.float32), np.ascontiguousarray(x.T)
+    w, first, second = np.zeros(x.shape[1] + 1, np.float32), 0.0, 0.0
     for step in range(1, steps + 1):
         error = (1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y) * weight
-        slope = np.append(x.T @ error + 1e-4 * w[:-1], error.sum())
+        slope = np.append(across @ error + 1e-4 * w[:-1], error.sum())
         if len(swaps):
             slope[:-1] += 2 * swap_penalty * swaps.T @ (swaps @ w[:-1]) / len(swaps)
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        w -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-    return w[:-1], float(w[-1])
+        w -= (0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)).astype(np.float32)
+    return w[:-1].astype(float), float(w[-1])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
