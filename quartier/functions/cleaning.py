@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # yyyy, yyyy-m or yyyy-m-d with one- or two-digit month and day.
 DATE_PATTERN = r"^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?$"

@@ -69,8 +69,3 @@ def with_nearest(df, vec: str, centres: Centres | Column, k: int, dims: int,
     staged = df.select(*keep, squared_distances(vec, centres, k, dims).alias("_d2"))
     index, best = nearest(F.col("_d2"))
     return staged.select(*keep, index.alias(label), F.sqrt(best).alias(distance))
-
-
-def slot_values(vec: Column | str, dims: int) -> list[Column]:
-    v = _col(vec)
-    return [v[s] for s in range(dims)]

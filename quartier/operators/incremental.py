@@ -1,46 +1,64 @@
-"""Keyed tables updated in steps, safe to rerun and to restart.
+"""Keyed tables updated part by part, safe to rerun, to restart and to feed late.
 
-Each applied step (for example one scrape) writes a complete new version of
-the table as a write-once step folder (see :mod:`quartier.sources.folders`).
-The current table is the complete version of the greatest step. Applying a
-step that already has a complete version is skipped, so a rerun, or a
-restart after a stop in the middle of a step, ends with the same table.
+Each applied part (for example one scrape) writes a complete new version of
+the table as a write-once step folder (see :mod:`quartier.sources.folders`),
+always merged onto the newest version, whichever part arrives. A log beside the
+table keeps a fingerprint of what was applied: a part that has not changed is
+skipped, and one with new rows is merged again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartier.sources.folders import step_paths, write_step
 
 
+def fingerprints(rows: DataFrame, part: str) -> dict[int, str]:
+    """For each part, ascending, a text that changes with any of its rows."""
+    row = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    found = rows.groupBy(part).agg(F.concat_ws(":", F.count("*"), F.sum(row)).alias("print")).orderBy(part).collect()
+    return {r[part]: r["print"] for r in found}
+
+
+def upserted(current: DataFrame | None, rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    """One row per key: the greatest by ``order`` among both tables."""
+    merged = rows if current is None else current.unionByName(rows)
+    w = Window.partitionBy(key).orderBy(*(F.col(c).desc() for c in order))
+    return merged.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
-        """Steps with a complete version, ascending."""
+        """Numbers of the complete versions, ascending."""
         return sorted(step_paths(self.spark, self.path))
 
-    def has_version(self, step: int) -> bool:
-        return step in step_paths(self.spark, self.path)
-
     def current(self) -> DataFrame | None:
         paths = step_paths(self.spark, self.path)
-        if not paths:
-            return None
-        return self.spark.read.parquet(paths[max(paths)])
+        return self.spark.read.parquet(paths[max(paths)]) if paths else None
+
+    def applied(self) -> dict[int, str]:
+        """Fingerprint of each part as it was last applied."""
+        paths = step_paths(self.spark, f"{self.path}/applied")
+        return {r["part"]: r["print"] for r in self.spark.read.parquet(paths[max(paths)]).collect()} if paths else {}
 
-    def upsert(self, step: int, rows: DataFrame, key: str, order: str) -> None:
-        """Write version ``step``: the current table with ``rows`` upserted by ``key``.
+    def apply(self, part: int, fingerprint: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
+        """Write the next version, ``merge(current)``, unless this part was applied as it is.
 
-        Where a key appears in both, the row with the greater ``order`` wins,
-        so applying steps out of order or twice gives the same table.
+        A stop between the table and its log only means that the part is merged once more.
         """
-        current = self.current()
-        merged = rows if current is None else current.unionByName(rows)
-        w = Window.partitionBy(key).orderBy(F.col(order).desc())
-        latest = merged.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
-        write_step(latest, self.path, step)
+        done = self.applied()
+        if done.get(part) == fingerprint:
+            return False
+        step = max(self.versions(), default=0) + 1
+        write_step(merge(self.current()), self.path, step)
+        log = self.spark.createDataFrame(sorted((done | {part: fingerprint}).items()), "part long, print string")
+        write_step(log.coalesce(1), f"{self.path}/applied", step)
+        return True

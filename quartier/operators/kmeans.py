@@ -227,6 +227,12 @@ def grouped_kmeans(df: DataFrame, group_col: str, vec: str, k: int, dims: int,
     labels = final_labels(rows, model, dims).select(
         F.col("_g").alias(group_col), F.col("_id").alias(id_col), "cluster", "distance"
     )
+    few = [g for g, centres in model.items() if len(centres) < k]
+    if few:
+        # Equal vectors in a small group would share the first one's label.
+        place = F.row_number().over(Window.partitionBy(group_col).orderBy(id_col)) - 1
+        small = F.col(group_col).isin(few)
+        labels = labels.filter(~small).unionByName(labels.filter(small).withColumn("cluster", place.cast("int")))
     return labels, model
 
 

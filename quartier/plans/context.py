@@ -23,6 +23,7 @@ class MarketJob:
     spark: SparkSession
     tables_dir: str
     purpose: str = "main"
+    settings: SegmentRun | None = None
 
     @cached_property
     def runs(self) -> list[SegmentRun]:
@@ -30,7 +31,7 @@ class MarketJob:
 
     @cached_property
     def run(self) -> SegmentRun:
-        return run_for(self.runs, self.purpose)
+        return self.settings or run_for(self.runs, self.purpose)
 
     @cached_property
     def listings(self) -> DataFrame:

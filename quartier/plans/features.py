@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from quartier.operators import features as feat
 from quartier.operators.snapshots import snapshot_listings
-from quartier.sources.folders import publish
+from quartier.session import output_root
+from quartier.sources.folders import publish, published
 from quartier.plans.context import LISTING_FEATURES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob
 
 
 def prepare_listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned price, licence flag and tenure plus raw and scaled vectors, one row per listing."""
+    """Cleaned price, licence flag and tenure plus raw and scaled vectors, one row per listing.
+
+    The means and deviations behind the scaled vectors are published beside the job's outputs.
+    """
     job = MarketJob(spark, tables_dir)
+    publish(job.prepared.stats_frame(spark).coalesce(1), f"{output_root(spark)}/scaler_stats")
     return job.prepared.df.select(
         "id", "price", "license", "host_since_days", "features", "scaled_features"
     )
 
 
-def scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean and sample standard deviation of each zero-filled feature of the market."""
-    job = MarketJob(spark, tables_dir)
-    return job.prepared.stats_frame(spark)
-
+def scaler_stats(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Mean and sample standard deviation of each zero-filled feature of the market.
 
-def write_scaler_stats(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Fit the scaler and publish it (a new version under ``path``) so later scoring reuses it."""
-    stats = scaler_stats(spark, tables_dir)
-    return spark.read.parquet(publish(stats.coalesce(1), path))
+    The statistics are published, so that later scoring scales alike.
+    """
+    job = MarketJob(spark, tables_dir)
+    return published(job.prepared.stats_frame(spark).coalesce(1), path or f"{output_root(spark)}/scaler_stats")
 
 
 def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

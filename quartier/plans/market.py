@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from quartier.functions.cleaning import clean_price, is_missing, zero_fill
 from quartier.operators import reports, snapshots
 from quartier.operators.features import prepare_features
+from quartier.operators.incremental import VersionedTable, fingerprints
 from quartier.plans.context import SQL_CLEANED_ROWS, SQL_FEATURES, SQL_MARKET, MarketJob
-from quartier.sources.folders import publish
+from quartier.session import output_root
+from quartier.sources.folders import published
 from quartier.sources.tables import load_segment_runs, read_listings, run_for
 
 # Room types the segmentation recognises, matched exactly.
@@ -28,8 +30,12 @@ def _as_of(spark: SparkSession, tables_dir: str):
 
 
 def snapshot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per listing per scrape: the latest re-scrape, exact repeats dropped."""
-    return snapshots.snapshot_listings(read_listings(spark, tables_dir))
+    """One row per listing per scrape: the latest re-scrape, exact repeats dropped.
+
+    The snapshot is published partitioned by scrape and read back from there.
+    """
+    found = snapshots.snapshot_listings(read_listings(spark, tables_dir))
+    return published(found, f"{output_root(spark)}/snapshot", partition_by=("scrape_id",))
 
 
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +61,7 @@ def price_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_listing_rows(spark: SparkSession, tables_dir: str,
                           quarantine_path: str | None = None) -> DataFrame:
-    """Distinct scraped rows with at least one problem, each named by a code."""
+    """Distinct scraped rows with at least one problem, each named by a code; published as the quarantine table."""
     listings = read_listings(spark, tables_dir)
     as_of = _as_of(spark, tables_dir)
     rows = listings.dropDuplicates(["id", "scrape_id", "scraped_at"])
@@ -84,9 +90,7 @@ def validate_listing_rows(spark: SparkSession, tables_dir: str,
     flagged = rows.select("id", "scrape_id", "scraped_at", problems.alias("problems")).filter(
         F.size("problems") > 0
     )
-    if quarantine_path:
-        publish(flagged, quarantine_path, partition_by=("scrape_id",))
-    return flagged
+    return published(flagged, quarantine_path or f"{output_root(spark)}/quarantine", partition_by=("scrape_id",))
 
 
 def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +164,6 @@ def license_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.license_layer(MarketJob(spark, tables_dir).prepared.df)
 
 
-def publish_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures of the market (rows, truncated mean price and reviews)."""
-    return reports.headline_figures(MarketJob(spark, tables_dir).prepared.df)
-
-
 def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of usable nightly prices per room type, in one pass.
 
@@ -334,24 +333,20 @@ FROM cleaned WHERE host_since IS NOT NULL AND hsd IS NULL GROUP BY host_since
 def refresh_current_listings(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
     """Upsert every scrape, in ascending order, into a current-listings table kept at ``table_dir``.
 
-    Each scrape writes a complete new version of the table once (a write-once
-    step folder); scrapes that already have a version are skipped, so a rerun
-    or a restart after a stop leaves the same table. Returns the current
+    Each scrape is merged onto the newest version of the table, also when it
+    arrives late or has new rows; unchanged scrapes are skipped, so a rerun or
+    a restart after a stop leaves the same table. Returns the current
     table with the output columns of :func:`current_listings`.
     """
-    from quartier.sources.folders import step_paths, write_step
-
     snaps = snapshots.snapshot_listings(read_listings(spark, tables_dir))
-    scrape_ids = [r[0] for r in snaps.select("scrape_id").distinct().orderBy("scrape_id").collect()]
-    for scrape_id in scrape_ids:
-        done = step_paths(spark, table_dir)
-        if scrape_id in done:
-            continue
-        current = spark.read.parquet(done[max(done)]) if done else None
-        merged = snapshots.merge_scrape(current, snaps.filter(F.col("scrape_id") == F.lit(scrape_id)))
-        write_step(merged, table_dir, scrape_id)
-    done = step_paths(spark, table_dir)
-    return spark.read.parquet(done[max(done)]).drop("seen_scrapes")
+    table = VersionedTable(spark, table_dir)
+
+    def with_scrape(scrape_id: int):
+        return lambda now: snapshots.merge_scrape(now, snaps.filter(F.col("scrape_id") == F.lit(scrape_id)))
+
+    for scrape_id, found in fingerprints(snaps, "scrape_id").items():
+        table.apply(scrape_id, found, with_scrape(scrape_id))
+    return table.current().drop("seen_scrapes")
 
 
 def neighbourhood_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,10 +42,10 @@ def save_model(spark: SparkSession, path: str, job: MarketJob, centres: list[lis
 
 def kmeans_scaled(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Main MLlib model (k 4, seed 1) on standardised features: centres with member counts."""
+    model_path = model_path or f"{output_root(spark)}/kmeans_scaled_model"
     job = MarketJob(spark, tables_dir, purpose="main")
     centres, vec = _fit(job, "main")
-    if model_path:
-        save_model(spark, model_path, job, centres, "scaled")
+    save_model(spark, model_path, job, centres, "scaled")
     return centre_members(job.prepared.df, vec, centres)
 
 
@@ -59,15 +59,15 @@ def kmeans_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_raw_segments(spark: SparkSession, tables_dir: str,
                          centres_path: str | None = None) -> DataFrame:
     """Raw-space MLlib centres (k 5) with member counts and the selected coordinates."""
+    centres_path = centres_path or f"{output_root(spark)}/raw_segment_centres"
     job = MarketJob(spark, tables_dir, purpose="geo")
     run = job.run
     centres, vec = _fit(job, "geo")
-    if centres_path:
-        long = spark.createDataFrame(
-            [(j, s, run.features[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
-            "cluster int, slot int, feature string, value double",
-        )
-        publish(long, centres_path)
+    long = spark.createDataFrame(
+        [(j, s, run.features[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
+        "cluster int, slot int, feature string, value double",
+    )
+    publish(long, centres_path)
     profile = reports.centroid_profile(spark, centres, run.features, run.selected)
     members = centre_members(job.prepared.df, vec, centres).select("cluster", "members")
     return members.join(profile, "cluster").select("cluster", "members", *[f"`{s}`" for s in run.selected])
@@ -99,22 +99,22 @@ def _segment(job: MarketJob) -> tuple[DataFrame, list[list[float]]]:
 def segment_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main run: MLlib k-means (k 4, scaled), one report row per listing.
 
-    With ``out_dir`` the job also publishes the fitted centres, the report
+    Under ``out_dir``, by default below the session's output root, the job publishes the fitted centres, the report
     table and the cluster, room-type and licence layers, replacing earlier
     versions.
     """
+    out_dir = out_dir or f"{output_root(spark)}/segment_listings"
     job = MarketJob(spark, tables_dir, purpose="main")
     labelled, centres = _segment(job)
     report = reports.segment_report(labelled)
-    if out_dir:
-        names = job.run.features
-        centres_long = spark.createDataFrame(
-            [(j, s, names[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
-            "cluster int, slot int, feature string, value double",
-        )
-        publish(centres_long, f"{out_dir}/centres")
-        publish(report, f"{out_dir}/report")
-        write_layers(labelled, out_dir)
+    names = job.run.features
+    centres_long = spark.createDataFrame(
+        [(j, s, names[s], float(c[s])) for j, c in enumerate(centres) for s in range(len(c))],
+        "cluster int, slot int, feature string, value double",
+    )
+    publish(centres_long, f"{out_dir}/centres")
+    publish(report, f"{out_dir}/report")
+    write_layers(labelled, out_dir)
     return report
 
 
@@ -139,16 +139,16 @@ def write_layers(labelled: DataFrame, out_dir: str, fmt: str = "parquet") -> dic
 def evaluate_segment_silhouettes(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Main MLlib segmentation scored with exact raw-space silhouettes, ranks and plot positions."""
+    out_dir = out_dir or f"{output_root(spark)}/silhouettes"
     job = MarketJob(spark, tables_dir, purpose="main")
     labelled, _ = _segment(job)
     report = reports.segment_report(labelled)
     samples = sil.silhouette_samples(labelled.select("id", "features", "cluster"), "features")
     placed = sil.profile(samples, reports.SILHOUETTE_GAP)
     scored = report.join(placed.select("id", "silhouette", "rank", "position"), "id")
-    if out_dir:
-        publish(scored, f"{out_dir}/scored")
-        publish(sil.silhouette_score(samples), f"{out_dir}/mean_silhouette")
-        publish(placed, f"{out_dir}/silhouette_plot")
+    publish(scored, f"{out_dir}/scored")
+    publish(sil.silhouette_score(samples), f"{out_dir}/mean_silhouette")
+    publish(placed, f"{out_dir}/silhouette_plot")
     return scored
 
 
@@ -190,14 +190,13 @@ def publish_listing_dashboard(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Headline figures of the market: listings, mean price and mean monthly reviews (truncated).
 
-    With ``out_dir`` (by default a fresh folder under the session's output
-    root when ``publish`` is requested through :func:`publish_dashboard`) the
-    page's layers and chart data are written as well.
+    The page's layers and chart data are published under ``out_dir``, by
+    default below the session's output root.
     """
+    out_dir = out_dir or f"{output_root(spark)}/dashboard"
     job = MarketJob(spark, tables_dir, purpose="main")
     figures = reports.headline_figures(job.prepared.df)
-    if out_dir:
-        publish_dashboard(spark, tables_dir, out_dir, job)
+    publish_dashboard(spark, tables_dir, out_dir, job)
     return figures
 
 

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartier.operators import reports
 from quartier.operators.kmeans import assign_to_centres, grouped_kmeans, initial_centres, multi_kmeans
 from quartier.operators.features import assemble, feature_stats, scale_expression
+from quartier.operators.incremental import VersionedTable, fingerprints, upserted
 from quartier.operators.snapshots import snapshot_listings
 from quartier.plans.context import (
     LISTING_FEATURES, REPRODUCIBLE_UPDATES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob,
-    sql_reproducible_kmeans,
+    fit_market_model, sql_reproducible_kmeans,
 )
+from quartier.session import output_root
+from quartier.sources.folders import publish
 from quartier.sources.tables import run_for
 
 
 def reproducible_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deterministic k-means labels (k 4, scaled space, 5 updates): id, cluster, distance."""
-    return MarketJob(spark, tables_dir).main_labels.labels
+    """Deterministic k-means labels (k 4, scaled space, 5 updates): id, cluster, distance.
+
+    The final centres are published, for jobs that label later rows.
+    """
+    result = MarketJob(spark, tables_dir).main_labels
+    publish(result.centres_frame(spark).coalesce(1), f"{output_root(spark)}/segment_centres")
+    return result.labels
 
 
 def reproducible_kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,23 +215,29 @@ def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
                                 table_dir: str | None = None) -> DataFrame:
-    """Apply every scrape in order to a segments table keyed by listing and return the final table."""
-    from quartier.operators.incremental import VersionedTable
-    from quartier.plans.context import fit_market_model
-    from quartier.session import output_root
+    """Apply every scrape to a segments table keyed by listing and return the table.
 
+    The table lies under ``table_dir`` in a folder of its own for each source
+    and model, so that neither ever reads the other's labels. Scrapes that are
+    unchanged since they were applied are skipped; late ones, and late rows of earlier ones, are merged.
+    """
     job = MarketJob(spark, tables_dir)
     model = fit_market_model(spark, tables_dir)
-    table = VersionedTable(spark, table_dir or f"{output_root(spark)}/segments")
+    state = repr((tables_dir, model.features, model.as_of, model.means, model.stds, model.centres))
+    name = hashlib.sha256(state.encode()).hexdigest()[:16]
+    table = VersionedTable(spark, f"{table_dir or output_root(spark) + '/segments'}/{name}")
     snaps = snapshot_listings(job.listings)
-    scrape_ids = [r[0] for r in snaps.select("scrape_id").distinct().orderBy("scrape_id").collect()]
-    for scrape_id in scrape_ids:
-        if table.has_version(scrape_id):
-            continue
-        rows = label_with_model(snaps.filter(F.col("scrape_id") == F.lit(scrape_id)), model)
-        table.upsert(scrape_id, rows.select("id", "scrape_id", "cluster", "distance"), key="id",
-                     order="scrape_id")
-    return table.current()
+
+    def with_scrape(scrape_id: int):
+        rows = label_with_model(snaps.filter(F.col("scrape_id") == F.lit(scrape_id)), model, keep=("scrape_id", "scraped_at"))
+        return lambda now: upserted(now, rows.select("id", "scrape_id", "scraped_at", "cluster", "distance"), "id", ("scrape_id", "scraped_at"))
+
+    for scrape_id, found in fingerprints(snaps, "scrape_id").items():
+        table.apply(scrape_id, found, with_scrape(scrape_id))
+    now = table.current()
+    if now is None:
+        return spark.createDataFrame([], "id long, scrape_id long, cluster int, distance double")
+    return now.drop("scraped_at")
 
 
 # ---------------------------------------------------------------------------

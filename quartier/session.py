@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -45,12 +46,15 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs that publish tables write when no path is given.
 
     ``quartier.output.dir`` wins; otherwise a fresh folder below the
-    checkpoint folder is used, which on a cluster is shared storage.
+    checkpoint folder is used, which on a cluster is shared storage. A local
+    session without either writes to a temporary folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     base = checkpoint_dir(spark)
+    if base is None and spark.sparkContext.master.startswith("local["):
+        base = tempfile.mkdtemp(prefix="quartier-")
     if base is None:
         raise ValueError(
             f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"

@@ -48,7 +48,7 @@ BYTE_ORDER_MARK = "﻿"
 
 _QUOTED = re.compile(r'"((?:[^"]|"")*)"', re.S)
 _UNQUOTED = re.compile(r'[^",\r\n]*(?:\r(?!\n)[^",\r\n]*)*')
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 class CsvError(ValueError):

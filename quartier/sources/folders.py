@@ -50,6 +50,12 @@ def publish(df: DataFrame, folder: str, partition_by: tuple[str, ...] = (),
     return path
 
 
+def published(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written as a new version under ``folder`` and read back from there."""
+    path = publish(df, folder, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def latest(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version under ``folder``."""
     versions = _complete_children(spark, folder, "version=")

@@ -110,7 +110,8 @@ def kpi_deltas(stream: DataFrame, buckets: int = KPI_BUCKETS) -> DataFrame:
         "scrape_id",
         F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
         "id",
-        F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("t"),
+        # The wall clock counts as UTC: in the session's zone, some hours would come twice.
+        F.unix_micros(F.concat(F.col("scraped_at").cast("string"), F.lit("Z")).cast("timestamp")).alias("t"),
         zero_fill(clean_price("price")).alias("p"),
         zero_fill("reviews_per_month").alias("r"),
     )
