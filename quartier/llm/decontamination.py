@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quartier.llm.tables import row_key, stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Lists what a word holds; Java matches the negated class more slowly.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RAREST = 3
 
