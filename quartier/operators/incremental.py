@@ -1,8 +1,8 @@
 """Keyed tables updated part by part, safe to rerun, to restart and to feed late.
 
-Each applied part (for example one scrape) writes a complete new version of
-the table as a write-once step folder (see :mod:`quartier.sources.folders`),
-always merged onto the newest version, whichever part arrives. A log beside the
+The parts (for example scrapes) that are new or have changed are merged together
+onto the newest version, whichever they are, and written as a complete new
+version in a write-once step folder (see :mod:`quartier.sources.folders`). A log beside the
 table keeps a fingerprint of what was applied: a part that has not changed is
 skipped, and one with new rows is merged again.
 """
@@ -50,15 +50,19 @@ class VersionedTable:
         return {r["part"]: r["print"] for r in self.spark.read.parquet(paths[max(paths)]).collect()} if paths else {}
 
     def apply(self, part: int, fingerprint: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Write the next version, ``merge(current)``, unless this part was applied as it is.
+        """Write the next version, ``merge(current)``, unless this part was applied as it is."""
+        return bool(self.apply_changed({part: fingerprint}, lambda now, _: merge(now)))
 
-        A stop between the table and its log only means that the part is merged once more.
+    def apply_changed(self, found: dict[int, str], merge: Callable[[DataFrame | None, list[int]], DataFrame]) -> list[int]:
+        """Write one new version with all parts of ``found`` that are not applied as they are, and return those parts.
+
+        A stop between the table and its log only means that these parts are merged once more.
         """
         done = self.applied()
-        if done.get(part) == fingerprint:
-            return False
-        step = max(self.versions(), default=0) + 1
-        write_step(merge(self.current()), self.path, step)
-        log = self.spark.createDataFrame(sorted((done | {part: fingerprint}).items()), "part long, print string")
-        write_step(log.coalesce(1), f"{self.path}/applied", step)
-        return True
+        changed = [part for part, fingerprint in found.items() if done.get(part) != fingerprint]
+        if changed:
+            step = max(self.versions(), default=0) + 1
+            write_step(merge(self.current(), changed), self.path, step)
+            log = self.spark.createDataFrame(sorted((done | found).items()), "part long, print string")
+            write_step(log.coalesce(1), f"{self.path}/applied", step)
+        return changed

@@ -222,10 +222,11 @@ def license_share(market: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 def adjusted_rand_index(pairs: DataFrame) -> DataFrame:
     """ARI of two labellings given as (a, b) columns, from the contingency table.
 
-    One ``cube`` pass counts the cells, both margins and the total at once;
-    only those counts are aggregated further, no pairs of rows are formed.
+    The cells are counted first, so that the ``cube`` that adds both margins and
+    the total expands one row a cell; no pairs of rows are formed.
     """
-    counts = pairs.cube("a", "b").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
+    cells = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    counts = cells.cube("a", "b").agg(F.sum("n").alias("n"), F.grouping_id().alias("g"))
     pairs_in = F.col("n") * (F.col("n") - F.lit(1)) / F.lit(2.0)
 
     def total(gid: int):

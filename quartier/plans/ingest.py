@@ -9,19 +9,29 @@ loses rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quartier.session import materialize
+from quartier.session import materialize, output_root
 from quartier.sources import csv_files
 from quartier.sources.tables import read_listing_files
 
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted, typed listing rows of every first delivery (file_id, record_no, ...)."""
-    return csv_files.ingest(read_listing_files(spark, tables_dir)).accepted
+    """Accepted, typed listing rows of every first delivery (file_id, record_no, ...).
+
+    New deliveries are ingested into the tables of this source below the session's
+    output root, quarantines included, and all rows committed there are returned.
+    """
+    files = read_listing_files(spark, tables_dir)
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    out_dir = f"{output_root(spark)}/ingest/{source}"
+    run_ingest(spark, files, out_dir)
+    return read_committed(spark, out_dir, "accepted", csv_files.ingest(files).accepted.schema)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,13 +48,17 @@ def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
         raise
 
 
-def read_committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """Rows of one output (``accepted``, ``rejected_files``, ``rejected_records``) from committed runs."""
+def read_committed(spark: SparkSession, out_dir: str, name: str, schema: StructType | None = None) -> DataFrame | None:
+    """Rows of one output (``accepted``, ``rejected_files``, ``rejected_records``) from committed runs.
+
+    ``schema``, without the run, is needed only for an output that may have no rows yet.
+    """
     commits = _committed(spark, out_dir)
     if commits is None:
         return None
     runs = commits.select("run_id").distinct()
-    return spark.read.parquet(f"{out_dir}/{name}").join(runs, "run_id", "left_semi").drop("run_id")
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema, StructField("run_id", StringType())]))
+    return reader.parquet(f"{out_dir}/{name}").join(runs, "run_id", "left_semi").drop("run_id")
 
 
 def run_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,12 @@ def snapshot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listing's latest state with its first scrape and number of scrapes seen."""
-    return snapshots.current_listings(read_listings(spark, tables_dir))
+    """Each listing's latest state with its first scrape and number of scrapes seen.
+
+    The table is kept below the session's output root, in a folder for each source.
+    """
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return refresh_current_listings(spark, tables_dir, f"{output_root(spark)}/current_listings/{source}")
 
 
 def clean_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,22 +337,21 @@ FROM cleaned WHERE host_since IS NOT NULL AND hsd IS NULL GROUP BY host_since
 
 
 def refresh_current_listings(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Upsert every scrape, in ascending order, into a current-listings table kept at ``table_dir``.
+    """Upsert every new or changed scrape into a current-listings table kept at ``table_dir``.
 
-    Each scrape is merged onto the newest version of the table, also when it
-    arrives late or has new rows; unchanged scrapes are skipped, so a rerun or
+    Scrapes are merged onto the newest version of the table, also when they
+    arrive late or have new rows; unchanged ones are skipped, so a rerun or
     a restart after a stop leaves the same table. Returns the current
     table with the output columns of :func:`current_listings`.
     """
-    snaps = snapshots.snapshot_listings(read_listings(spark, tables_dir))
+    listings = read_listings(spark, tables_dir)
+    snaps = snapshots.snapshot_listings(listings)
     table = VersionedTable(spark, table_dir)
-
-    def with_scrape(scrape_id: int):
-        return lambda now: snapshots.merge_scrape(now, snaps.filter(F.col("scrape_id") == F.lit(scrape_id)))
-
-    for scrape_id, found in fingerprints(snaps, "scrape_id").items():
-        table.apply(scrape_id, found, with_scrape(scrape_id))
-    return table.current().drop("seen_scrapes")
+    table.apply_changed(
+        fingerprints(snaps, "scrape_id"),
+        lambda now, scrape_ids: snapshots.merge_scrape(now, snaps.filter(F.col("scrape_id").isin(scrape_ids))))
+    now = table.current()
+    return snapshots.current_listings(listings) if now is None else now.drop("seen_scrapes")
 
 
 def neighbourhood_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

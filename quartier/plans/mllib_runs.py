@@ -169,7 +169,7 @@ def cluster_stability_across_seeds(spark: SparkSession, tables_dir: str,
     ref = assign_to_centres(df, vec, base).select("id", F.col("cluster").alias("a"))
     variants = [("seed", s, None) for s in seeds if s != run.seed]
     parts = df.rdd.getNumPartitions()
-    variants += [("partitions", run.seed, p) for p in sorted({1, parts * 2})]
+    variants += [("partitions", run.seed, p) for p in sorted({max(1, parts // 2), parts * 2})]
     rows = []
     for kind, seed, partitions in variants:
         data = df if partitions is None else df.repartition(partitions, "id")

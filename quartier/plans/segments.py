@@ -228,12 +228,11 @@ def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
     table = VersionedTable(spark, f"{table_dir or output_root(spark) + '/segments'}/{name}")
     snaps = snapshot_listings(job.listings)
 
-    def with_scrape(scrape_id: int):
-        rows = label_with_model(snaps.filter(F.col("scrape_id") == F.lit(scrape_id)), model, keep=("scrape_id", "scraped_at"))
-        return lambda now: upserted(now, rows.select("id", "scrape_id", "scraped_at", "cluster", "distance"), "id", ("scrape_id", "scraped_at"))
+    def with_scrapes(now: DataFrame | None, scrape_ids: list[int]) -> DataFrame:
+        rows = label_with_model(snaps.filter(F.col("scrape_id").isin(scrape_ids)), model, keep=("scrape_id", "scraped_at"))
+        return upserted(now, rows.select("id", "scrape_id", "scraped_at", "cluster", "distance"), "id", ("scrape_id", "scraped_at"))
 
-    for scrape_id, found in fingerprints(snaps, "scrape_id").items():
-        table.apply(scrape_id, found, with_scrape(scrape_id))
+    table.apply_changed(fingerprints(snaps, "scrape_id"), with_scrapes)
     now = table.current()
     if now is None:
         return spark.createDataFrame([], "id long, scrape_id long, cluster int, distance double")

@@ -248,8 +248,7 @@ def typed_records(aligned: DataFrame) -> DataFrame:
     checks = [
         (F.col("field_count") != F.col("header_count"), F.lit("field count differs from header")),
         (f[pos["id"]].isNull() | _parse_integer(f[pos["id"]]).isNull(), F.lit("unreadable id")),
-        (f[pos["host_id"]].isNotNull() & _parse_integer(f[pos["host_id"]]).isNull(),
-         F.lit("unreadable host_id")),
+        (f[pos["host_id"]].isNull() | _parse_integer(f[pos["host_id"]]).isNull(), F.lit("unreadable host_id")),
     ]
     for c in DOUBLE_COLUMNS:
         checks.append((f[pos[c]].isNotNull() & _parse_double(f[pos[c]]).isNull(), F.lit(f"unreadable {c}")))

@@ -87,6 +87,16 @@ def test_csv_scan_keeps_redeliveries_and_pads_short_records(spark):
     assert len(got) == 12
 
 
+@pytest.mark.parametrize("column", ["id", "host_id"])
+def test_records_without_an_id_are_quarantined(spark, column):
+    fields = record(2).split(",")
+    fields[REQUIRED_COLUMNS.index(column)] = ""
+    body = HEADER + "\n" + record(1) + "\n" + ",".join(fields) + "\n"
+    got = csv_files.ingest(files_frame(spark, [(30, "a.csv", dt.datetime(2026, 6, 1), body)]))
+    assert [r["id"] for r in got.accepted.collect()] == [1]
+    assert [tuple(r) for r in got.rejected_records.collect()] == [(30, 2, f"unreadable {column}")]
+
+
 def test_restartable_batch_ingest_commits_each_file_once(spark):
     import tempfile
 
