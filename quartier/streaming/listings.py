@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quartier.functions.cleaning import clean_price, zero_fill
 from quartier.operators.features import assemble, scale_expression
 from quartier.functions.vectors import with_nearest
+from quartier.operators.snapshots import merge_scrape
 from quartier.sources.folders import step_paths, write_step
 
 ROW_KEY = ["id", "scrape_id", "scraped_at"]
@@ -227,3 +228,34 @@ def latest_centres(spark: SparkSession, centres_dir: str) -> DataFrame:
     return spark.read.parquet(steps[last]).select(
         F.lit(last).cast("long").alias("batch"), "cluster", "centre", "weight"
     )
+
+
+# ---------------------------------------------------------------------------
+# The current table
+
+
+def start_current_listings(stream: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
+    """Upsert arriving rows by id into a current-listings table kept at ``table_dir``.
+
+    The merge depends neither on the order of arrival nor on how rows are
+    grouped into batches, and repeats change nothing. Each batch writes a
+    complete new version once, merged onto that of the batch before it, so
+    prefer few large batches; a replayed batch reuses its earlier write.
+    """
+    spark = stream.sparkSession
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        earlier = {b: p for b, p in step_paths(spark, table_dir).items() if b < batch_id}
+        now = spark.read.parquet(earlier[max(earlier)]) if earlier else None
+        write_step(merge_scrape(now, batch), table_dir, batch_id)
+
+    return (
+        stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-listings table after the last processed batch."""
+    steps = step_paths(spark, table_dir)
+    return spark.read.parquet(steps[max(steps)]).drop("seen_scrapes")

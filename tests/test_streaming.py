@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quartier.operators.snapshots import snapshot_listings
+from quartier.operators.snapshots import current_listings, snapshot_listings
 from quartier.plans import market
 from quartier.plans.context import fit_market_model
 from quartier.plans.segments import label_with_model
@@ -119,3 +119,13 @@ def test_centre_updates_move_towards_new_rows(spark, small_tables, staged):
     assert final[0]["batch"] == len(files) - 1
     assert all(r["weight"] > 0 for r in final)
     assert dt is not None
+
+
+def test_current_table_stream_equals_the_batch_merge_in_any_order(spark, small_tables, staged):
+    _, files = staged
+    want = sorted(map(repr, current_listings(read_listings(spark, small_tables)).collect()))
+    for order in (files, files[::-1] + files[:1]):
+        out = tempfile.mkdtemp(prefix="current-")
+        run_twice(order, out, lambda: streams.start_current_listings(
+            listing_stream(spark, f"{out}/landing", 2), f"{out}/table", f"{out}/ckpt"))
+        assert sorted(map(repr, streams.current_table(spark, f"{out}/table").collect())) == want
