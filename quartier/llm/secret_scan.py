@@ -17,8 +17,12 @@ from quartier.llm.tables import row_key, stored
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, group whose length counts, least length. Earlier kinds come first at equal starts.
 STRONG = (("assign", ASSIGN, 1, 8), ("access", r"AKIA[A-Z0-9]{12,}", 0, 16), ("hex", r"[0-9a-f]{32,}", 0, 32))
+#: A whole run in plain or URL-safe base64 with its padding; a name that ``=`` sets to a value is none.
+KEY = (
+    r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{32,}+"""
+    r"""(?!=++["']?[A-Za-z0-9+/_-])=*+""")
 WEAK = (
-    ("key", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,200}[0-9])(?=[A-Za-z0-9+/]{0,200}[A-Z])[A-Za-z0-9+/]{32,200}(?![A-Za-z0-9+/=_-])", 0, 32),
+    ("key", KEY, 0, 32),
     ("endpoint", r"""https?://[^\x00-\x20"'<>]{4,}""", 0, 12),
 )
 SCOPE = 400

@@ -70,6 +70,19 @@ def test_secrets_are_placed_and_masked(odd_docs):
     assert both.select(masked(F.col("text"), F.col("spans"))).first()[0] == 'x [secret]" é [secret] [secret]'
 
 
+def test_keys_are_found_however_they_are_written(spark):
+    # Made-up credentials.
+    key = "wJalrXUtnFEMI/K7MDENG+bPxRfiCYzzzzzzKEY9"
+    keys = [key, key[:30] + "Ab-9_x", key + "==", key * 6]
+    long_name = "TEAM_7_STORAGE_SECRET_ACCESS_KEY_OF_2020"
+    before = "AWS_ACCESS_KEY_ID=AKIAABCDEFGHIJKL\n"
+    texts = [f"{before}{name}={quote}{k}{quote}\nREGION=x" for k in keys for name in ("AWS_SECRET_ACCESS_KEY", long_name) for quote in ("", '"')]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secrets_by_document(docs).collect():
+        text = texts[r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["spans"]] == ["AKIAABCDEFGHIJKL", keys[r["doc_id"] // 4]]
+
+
 def test_mix_meets_its_targets(odd_docs):
     rows = mix_sources(odd_docs).collect()
     for source in {r["source"] for r in rows}:
