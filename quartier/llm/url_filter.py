@@ -18,6 +18,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Links in a page that name its own address or where it moved.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^\s"'>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^\s"'>]+)"""
+#: The address that a page's relative links start from, if it is not the page's own.
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^\s"'>]+)"""
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
 
 
@@ -39,11 +42,31 @@ def plain_address(url: Column) -> Column:
     return F.concat(host, path, query)
 
 
+def resolved(base: Column, target: Column) -> Column:
+    """The address that a link to ``target`` leads to from ``base``, as browsers read it, without ``.`` and ``..`` in its path."""
+    path = path_of(base)
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    whole = (
+        F.when(target.rlike(SCHEME), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.rlike(r"^(?:#|$)"), F.concat(F.regexp_extract(base, r"(?s)^([^#]*)", 1), target))
+        .otherwise(F.concat(site, F.regexp_extract(path, r"(?s)^(.*/)", 1), F.when(path.contains("/"), "").otherwise("/"), target)))
+    parts = F.split(F.regexp_replace(path_of(whole), r"(/\.\.?)$", "$1/"), "/", -1)
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(part)))))
+    return F.when(path_of(whole).contains("/."), F.concat(
+        F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(kept, "/"), F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1))).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(from_url, to_url) of the canonical links and redirects that pages (url, html) declare in full."""
-    targets = F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)))
-    return pages.where(F.col("html").rlike(CANONICAL) | F.col("html").rlike(REFRESH)).select(
-        F.col("url").alias("from_url"), F.explode(targets).alias("to_url")).where("to_url like '%://%' and from_url is not null")
+    """(from_url, to_url) of the canonical links and redirects that pages (url, html) declare, relative ones in full."""
+    targets = F.filter(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH))), lambda t: t != "")
+    declared = pages.where("url is not null").where(F.col("html").rlike(CANONICAL) | F.col("html").rlike(REFRESH)).select(
+        F.col("url").alias("from_url"), resolved(F.col("url"), F.regexp_extract("html", BASE, 1)).alias("base"), F.explode(targets).alias("target"))
+    return declared.select("from_url", resolved(F.col("base"), F.col("target")).alias("to_url")).where(F.col("to_url").rlike(SCHEME + "//"))
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from quartier.llm.suffix_dedup import blind_trie_order, repeated_bytes, sort_str
 from quartier.llm.token_counts import CountTree, counted, edited, load_encoding, _ranks
 from quartier.llm.top_k import nearest_by_product
 from quartier.llm.toxicity import fit_toxicity, toxicity_scores
-from quartier.llm.url_filter import judge_urls
+from quartier.llm.url_filter import judge_urls, page_links
 from quartier.llm.warc_bundles import read_bundles, with_revisits, write_bundles
 
 
@@ -102,6 +102,24 @@ def test_aliases_follow_a_block_unless_one_is_allowed(spark):
     assert (got["http://a.net/1"], got["http://bad.com/x"]) == ("allow", "block")
 
 
+def test_links_in_pages_are_resolved_against_their_address(spark):
+    page = "https://a.net/x/y?q=1#top"
+    targets = {
+        "/new/page": "https://a.net/new/page", "//b.org/p": "https://b.org/p", "z": "https://a.net/x/z", "../z?u=http://c.com/": "https://a.net/z?u=http://c.com/",
+        "./": "https://a.net/x/", "?r=2": "https://a.net/x/y?r=2", "#end": "https://a.net/x/y?q=1#end", "http://c.com/a/../b": "http://c.com/b", "mailto:x": None}
+    html = [(page, f'<link rel="canonical" href="{t}">') for t in targets] + [
+        ("http://d.net", '<meta http-equiv="refresh" content="0; url=here">'), (page, '<base href="/deep/er/"><link rel=canonical href=z>'), (None, '<link rel=canonical href="/a">')]
+    got = page_links(spark.createDataFrame(html, "url string, html string")).collect()
+    wanted = [(page, u) for u in targets.values() if u] + [("http://d.net", "http://d.net/here"), (page, "https://a.net/deep/er/z")]
+    assert sorted(map(tuple, got)) == sorted(wanted)
+
+
+def test_a_block_reaches_the_page_that_a_relative_link_names(spark):
+    pages = spark.createDataFrame([("http://a.net/old", '<link rel="canonical" href="/new">'), ("http://a.net/new", "")], "url string, html string")
+    rules = spark.createDataFrame([("a.net", "/old", "block")], "host string, path string, action string")
+    assert {r["url"]: r["verdict"] for r in judge_urls(pages, rules, page_links(pages)).collect()}["http://a.net/new"] == "block"
+
+
 def test_pages_come_back_from_their_bundles(spark):
     page = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/", page), (2, None, page), (3, "http://c/", None), (None, "http://d/", "x")], "page_id long, url string, html string")
