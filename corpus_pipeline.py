@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies stays; of rows that repeat, one."""
-    groups = stored(near_duplicate_groups(docs), "groups")
+    groups = stored(near_duplicate_groups(docs, count_links=False), "groups")
     rest = _keyed(docs).join(_keys(groups.where("key <> keeper")), ROW, "left_anti")
     again = _keys(groups.where("key = keeper and n_shingles > 0").groupBy("key").count().where("count > 1"))
     return rest.join(again, ROW, "left_anti").union(rest.join(again, ROW, "left_semi").dropDuplicates([ROW])).select(docs.columns)

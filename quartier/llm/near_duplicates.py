@@ -36,6 +36,8 @@ COMPARISONS = 4
 BLOCK_COMPARISONS = 1000
 FURTHER_LEVELS = 12
 BLOCK = 256
+#: Shingles that are looked at together when blocks are counted.
+COLUMNS = 4096
 #: Of the tokens, a pair whose similarity is at the threshold agrees in fewer with a chance below 1 in 10,000.
 TOKEN_SLACK = 0.2
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
@@ -173,14 +175,15 @@ def _agreeing(similarity: float):
 
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.999,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", count_links: bool = True,
 ) -> DataFrame:
     """One row a document: doc_id, n_shingles, component_id, n_links, kept, key, keeper.
 
     Documents are linked if the Jaccard similarity of their shingle sets is at
     least ``similarity``; ``component_id`` is the smallest id among the documents
     that links reach, and ``kept`` marks the document that bears it. ``n_links``
-    counts the confirmed links between this document's set and other sets.
+    counts the links between this document's set and all other sets of its group;
+    that compares each pair in a group, and ``count_links=False`` leaves the column out.
     ``key`` names the row (see ``row_key``) and ``keeper`` the one row to keep of its group.
 
     Equal sets are one node of the graph, however many documents share them. An
@@ -201,10 +204,12 @@ def near_duplicate_groups(
     )
     links = _links(keyed, sets, words, similarity, recall)
     groups = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("n_links"))
-    linked = stored(groups.withColumnRenamed("node", "set_key").join(degree, "set_key"), "groups")
+    linked = stored(groups.withColumnRenamed("node", "set_key"), "groups")
+    if count_links:
+        linked = stored(linked.join(_link_counts(linked, keyed, sets, words, similarity), "set_key"), "groups")
+    n_links = ["n_links"] if count_links else []
     named = described.join(linked, "set_key", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "doc_id", "key", "n_shingles", *(F.coalesce(n, F.lit(0)).alias(n) for n in n_links),
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component"),
     )
     smallest = named.where("component is not null").groupBy("component").agg(
@@ -212,7 +217,7 @@ def near_duplicate_groups(
     alone = F.col("component").isNull()
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
-        "n_links", "key", F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("keeper"),
+        *n_links, "key", F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("keeper"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -323,6 +328,63 @@ def _between_blocks(similarity: float):
     return run
 
 
+def _link_counts(groups: DataFrame, keyed: DataFrame, sets: DataFrame, words: int, similarity: float) -> DataFrame:
+    """(set_key, n_links): how many sets of its component each set is linked with.
+
+    A large component is cut into blocks, each of which meets every other one;
+    small components share blocks. Only counts leave a task, never pairs.
+    """
+    sizes = stored(groups.groupBy("component").agg(F.count("*").alias("n")), "component-sizes")
+    in_small = sizes.where(F.col("n") < BLOCK).agg(F.sum("n")).first()[0] or 0
+    own = F.col("n") >= BLOCK
+    blocks = F.when(own, F.ceil(F.col("n") / BLOCK)).otherwise(1)
+    placed = groups.join(sizes, "component").select(
+        "set_key", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("set_key"), blocks).alias("block"),
+        F.when(own, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(in_small // BLOCK + 1))).alias("bundle"))
+    full = _sets_of(groups.select("set_key"), keyed, sets, words)
+    met = placed.join(full, "set_key").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (
+        met.select("bundle", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "set_key", "component", "shingles")
+        .groupBy("bundle", "first", "second").applyInPandas(_counted(similarity), "set_key long, n long")
+        .groupBy("set_key").agg(F.sum("n").alias("n_links"))
+    )
+
+
+def _common(sets: list[np.ndarray], here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """How many shingles each set marked in ``here`` shares with each one in ``there``."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    row, column = row[shared], (np.cumsum(held > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((here.sum(), there.sum()), np.int64)
+    for low in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        at = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[at], column[at] - low] = 1
+        both += (holds[here] @ holds[there].T).astype(np.int64)
+    return both
+
+
+def _counted(similarity: float):
+    """For each set of two blocks, how many of the other block it is linked with; of one block, how many others in it."""
+    hundredths = round(100 * similarity)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        keys, part, size = rows["set_key"].to_numpy(), rows["component"].to_numpy(), np.array([len(s) for s in sets])
+        here = (rows["block"] == rows["first"]).to_numpy()
+        within = rows["first"].iat[0] == rows["second"].iat[0]
+        there = here if within else ~here
+        both = _common(sets, here, there)
+        linked = (100 * both >= hundredths * (size[here][:, None] + size[there] - both)) & (part[here][:, None] == part[there])
+        if within:
+            return pd.DataFrame({"set_key": keys, "n": linked.sum(axis=1) - 1})
+        return pd.DataFrame({"set_key": np.concatenate([keys[here], keys[there]]), "n": np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])})
+    return run
+
+
 def _sets_of(set_keys: DataFrame, keyed: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """(set_key, shingles) of these distinct sets, made again from the text of one document each."""
     wanted = stored(set_keys.join(sets.select("set_key", "key"), "set_key"), "wanted")

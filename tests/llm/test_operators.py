@@ -29,6 +29,23 @@ def test_near_copies_share_a_group(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_links_are_counted_in_full_in_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    for i in range(300):
+        words = [f"w{k}" for k in range(100)]
+        for at in rng.choice(100, i % 6, replace=False):
+            words[at] = f"own{i}"
+        texts.append(" ".join(words))
+    pairs = {t: frozenset(zip(t.split(), t.split()[1:])) for t in texts}
+    distinct = set(pairs.values())
+    linked = {s: sum(5 * len(s & o) >= 4 * len(s | o) for o in distinct) - 1 for s in distinct}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicate_groups(docs, words=2).collect()
+    assert {r["component_id"] for r in got} == {0}
+    assert [r["n_links"] for r in sorted(got)] == [linked[pairs[t]] for t in texts]
+
+
 def test_benchmark_passages_are_hit_word_by_word(spark, odd_docs):
     base = odd_docs.where("doc_id = 1").first()["text"].split()
     items = spark.createDataFrame([(5, " ".join(base[10:25])), (6, "ONE!"), (7, None), (8, "never seen here")], "item_id long, text string")
