@@ -55,10 +55,10 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE, id_column: str = "doc_id",
         found.withColumn("end", F.sum(F.col("gap") + F.col("long")).over(order)).where("holds")
         .select("key", "kind", (F.col("end") - F.col("long")).alias("start"), "end", F.col("kind").isin([k[0] for k in STRONG]).alias("strong")), "spans")
     strong, weak = placed.where("strong"), placed.where("not strong")
-    apart = _outside(weak, strong)
-    keys = _close(apart.where("kind = 'key'"), strong.where("kind = 'access'"), scope)
+    keys = _close(_outside(weak.where("kind = 'key'"), strong), strong.where("kind = 'access'"), scope)
     secrets = strong.where("kind <> 'access'").union(keys)
-    endpoints = _close(_close(apart.where("kind = 'endpoint'"), strong.where("kind = 'access'"), scope), secrets, scope)
+    # An endpoint may hold its own secret, as in a query string.
+    endpoints = _close(_close(weak.where("kind = 'endpoint'"), strong.where("kind = 'access'"), scope), secrets, scope)
     return strong.union(keys).union(endpoints)
 
 

@@ -100,6 +100,16 @@ def test_keys_are_found_however_they_are_written(spark):
         assert [text[s["start"] : s["end"]] for s in r["spans"]] == ["AKIAABCDEFGHIJKL", keys[r["doc_id"] // 4]]
 
 
+def test_an_endpoint_may_hold_its_secret(spark):
+    # A made-up address and credentials.
+    url = "https://hooks.example/in?token=abcdefgh12345678&x=1"
+    docs = spark.createDataFrame([(1, f"AKIAABCDEFGHIJKL {url} end")], "doc_id long, text string")
+    found = secrets_by_document(docs)
+    spans = found.first()["spans"]
+    assert [(s["kind"], s["start"]) for s in spans] == [("access", 0), ("endpoint", 17), ("assign", 17 + url.index("token"))]
+    assert docs.join(found, "doc_id").select(masked(F.col("text"), F.col("spans"))).first()[0] == "[secret] [secret] end"
+
+
 def test_mix_meets_its_targets(odd_docs):
     rows = mix_sources(odd_docs).collect()
     for source in {r["source"] for r in rows}:
