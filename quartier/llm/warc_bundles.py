@@ -9,6 +9,7 @@ of a table, which Spark can keep in any store; ``save_files`` writes them out.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 import uuid
@@ -130,7 +131,10 @@ def write_bundles(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataF
 
 
 def read_bundles(bundles: DataFrame) -> DataFrame:
-    """(page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to) of every record, found through the index."""
+    """(page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to) of every record, found through the index.
+
+    Size and SHA-1 are those of the payload as read; a revisit has none and repeats what its record says.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
@@ -146,9 +150,12 @@ def read_bundles(bundles: DataFrame) -> DataFrame:
                         start, size = frames[at["frame"]]
                         opened, rows, data = at["frame"], [], zstandard.ZstdDecompressor().decompress(bundle[start : start + size])
                     headers, payload = parse_record(data[at["offset"] : at["offset"] + at["length"]])
+                    size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+                    if headers["WARC-Type"] == "revisit":
+                        size, digest = int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"][5:]
                     rows.append({
                         "page_id": number(headers["WARC-Record-ID"]), "url": headers.get("WARC-Target-URI"), "payload": payload,
-                        "payload_bytes": int(headers["X-Payload-Length"]), "payload_digest": headers["WARC-Payload-Digest"][5:],
+                        "payload_bytes": size, "payload_digest": digest,
                         "record_type": headers["WARC-Type"], "refers_to": number(headers.get("WARC-Refers-To"))})
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)

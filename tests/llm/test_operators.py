@@ -155,6 +155,13 @@ def test_pages_come_back_from_their_bundles(spark):
     assert (got[2]["payload"].decode(), got[3]["payload_bytes"], got[None]["payload"]) == (page, 0, b"x")
 
 
+def test_size_and_digest_are_those_of_the_payload_read(spark):
+    pages = with_revisits(spark.createDataFrame([(1, "http://a/", "whole")], "page_id long, url string, html string"))
+    # A payload damaged on purpose, under the headers of the whole one.
+    got = read_bundles(write_bundles(pages.withColumn("html", F.lit("dam")))).first()
+    assert (got["payload_bytes"], got["payload_digest"]) == (3, hashlib.sha1(b"dam").hexdigest())
+
+
 def test_largest_products_match_a_full_comparison(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(90, 40))
