@@ -127,8 +127,7 @@ def _passages(own: DataFrame, items: DataFrame, aligned: DataFrame, window: int)
 
 def _near(hits: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     """(key, item) where all rarest terms of a window lie within two windows' length, in any order."""
-    span = 2 * window
-    around = hits.select("key", "item", "at", F.explode(F.array(F.floor(F.col("pos") / span), F.floor(F.col("pos") / span + 0.5) + F.lit(1 << 40))).alias("place"))
-    met = around.groupBy("key", "item", "place").agg(F.collect_set("at").alias("met"))
+    ahead = Window.partitionBy("key", "item").orderBy("pos").rangeBetween(0, 2 * window - 1)
+    met = hits.select("key", "item", F.sort_array(F.collect_set("at").over(ahead)).alias("met")).distinct()
     wanted = terms.groupBy("item", "start").agg(F.collect_set("at").alias("ats")).select("item", "ats").distinct()
     return met.join(wanted, "item").where(F.size(F.array_except("ats", "met")) == 0).select("key", "item").distinct()

@@ -55,6 +55,19 @@ def test_benchmark_passages_are_hit_word_by_word(spark, odd_docs):
     assert (got[4]["n_words"], got[5]["n_hit"], got[5]["contaminated"]) == (0, 0, False)
 
 
+def test_terms_are_near_wherever_they_stand(spark):
+    def text(first, apart):
+        words = ["filler"] * 80
+        words[first], words[first + apart] = "blue", "whale"
+        return " ".join(words)
+
+    placed = [(first, apart) for first in (0, 12, 20, 25) for apart in (14, 25, 26)]
+    docs = spark.createDataFrame([(i, text(*p)) for i, p in enumerate(placed)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "whale blue")], "item_id long, text string")
+    got = {placed[r["doc_id"]]: r["n_near"] for r in contaminated_documents(docs, items).collect()}
+    assert got == {(first, apart): int(apart < 26) for first, apart in placed}
+
+
 def test_strings_seen_earlier_are_cut_byte_by_byte(odd_docs):
     seen, expected = set(), {}
     docs = {(r["doc_id"] is None, r["doc_id"], (r["text"] or "").encode()) for r in odd_docs.collect()}
