@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,10 +33,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def small_tables(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def duck_views(tables_dir: str):
-    con = duckdb.connect()
-    for name in ("listings", "listing_files", "segment_runs"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from quartier.operators.features import assemble
+from quartier.operators.snapshots import snapshot_listings
 from quartier.plans import evaluation, features, market, segments
 from quartier.plans.context import MarketJob
+from quartier.sources.tables import read_listings
 
 
 def plan_of(df) -> str:
@@ -33,6 +35,6 @@ def test_no_row_at_a_time_python(spark, small_tables, job):
 
 
 def test_snapshot_window_is_partitioned_and_limited_before_the_shuffle(spark, small_tables):
-    plan = plan_of(market.snapshot_listings(spark, small_tables))
+    plan = plan_of(snapshot_listings(read_listings(spark, small_tables)))
     assert "WindowGroupLimit" in plan
     assert "hashpartitioning(scrape_id" in plan
