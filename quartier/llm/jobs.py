@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartier.llm.centroid_clusters import centroid_clusters
 from quartier.llm.decontamination import contaminated_documents
 from quartier.llm.mixing import mix_sources
 from quartier.llm.near_duplicates import near_duplicate_groups
 from quartier.llm.secret_scan import secrets_by_document
+from quartier.llm.simhash import simhash_groups
 from quartier.llm.suffix_dedup import repeated_bytes
 from quartier.llm.tables import stored
+from quartier.llm.token_alignment import align_tokens, link_agreement
 from quartier.llm.top_k import nearest_by_product
 from quartier.llm.toxicity import fit_toxicity, toxicity_scores
 from quartier.llm.url_filter import judge_urls, page_links
@@ -85,3 +88,27 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
     return repeated_bytes(read_table(spark, tables_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight clusters of the embeddings, with how tightly each of them and all together hold."""
+    found = stored(centroid_clusters(read_table(spark, tables_dir, "embeddings")), "clusters")
+    each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"), F.first("centroid").alias("centroid"))
+    about = each.crossJoin(F.broadcast(each.agg(F.sum("cluster_inertia").alias("inertia")))).select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how far that agrees with the whole corpus."""
+    aligned = align_tokens(read_table(spark, tables_dir, "documents")).withColumn(
+        "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    kept = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    total = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return kept.join(link_agreement(kept, "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", total("n_best"), total("count_sum"), "groups_sha256")
+
+
+def simhash_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of near copies."""
+    return simhash_groups(read_table(spark, tables_dir, "documents"))
