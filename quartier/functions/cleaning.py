@@ -73,9 +73,9 @@ def parse_host_since(c: Column | str) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(normalised, "yyyy-M-d"))
 
 
-def host_since_days(c: Column | str, as_of: dt.date) -> Column:
-    """Days from the host start to ``as_of``; negative for later dates, NULL if unreadable."""
-    return F.datediff(F.lit(as_of), parse_host_since(c)).cast("int")
+def host_since_days(c: Column | str, as_of: dt.date | None = None) -> Column:
+    """Days from the host start to ``as_of``, by default today; negative for later dates, NULL if unreadable."""
+    return F.datediff(F.lit(as_of) if as_of else F.current_date(), parse_host_since(c)).cast("int")
 
 
 def zero_fill(c: Column | str) -> Column:

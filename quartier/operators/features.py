@@ -39,7 +39,7 @@ def check_required(df: DataFrame, features: Sequence[str], extra: Sequence[str]
         raise ValueError("missing required columns: " + ", ".join(missing))
 
 
-def feature_value(feature: str, as_of: dt.date) -> Column:
+def feature_value(feature: str, as_of: dt.date | None) -> Column:
     """The cleaned value of one feature before zero fill (NULL or NaN when unusable)."""
     if feature == "price":
         return clean_price("price")
@@ -50,7 +50,7 @@ def feature_value(feature: str, as_of: dt.date) -> Column:
     return F.col(feature).cast("double")
 
 
-def filled_value(feature: str, as_of: dt.date) -> Column:
+def filled_value(feature: str, as_of: dt.date | None) -> Column:
     return zero_fill(feature_value(feature, as_of))
 
 
@@ -115,7 +115,7 @@ def scale_expression(vec: str, means: Sequence, stds: Sequence) -> Column:
     return F.array(*parts)
 
 
-def assemble(market: DataFrame, features: Sequence[str], as_of: dt.date,
+def assemble(market: DataFrame, features: Sequence[str], as_of: dt.date | None = None,
              keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned, zero-filled rows with the raw ``features`` vector."""
     check_required(market, features)
@@ -139,10 +139,12 @@ def assemble(market: DataFrame, features: Sequence[str], as_of: dt.date,
     return market.select(*cols)
 
 
-def prepare_features(market: DataFrame, features: Sequence[str], as_of: dt.date,
+def prepare_features(market: DataFrame, features: Sequence[str], as_of: dt.date | None = None,
                      keep: Sequence[str] = (), persist: bool = True) -> PreparedFeatures:
     """Clean, fill, assemble and standardise; drops no rows.
 
+    Host tenure is counted to ``as_of``, by default to the day of the run.
+
     The assembled rows are materialised once (checkpoint folder or cache) when
     ``persist`` is set, because fitting the scaler and every k-means update
     read them again.
@@ -181,7 +183,7 @@ def feature_matrix_long(labelled: DataFrame, features: Sequence[str], vec: str =
     )
 
 
-def feature_null_profile(market: DataFrame, features: Sequence[str], as_of: dt.date) -> DataFrame:
+def feature_null_profile(market: DataFrame, features: Sequence[str], as_of: dt.date | None) -> DataFrame:
     """Per feature: rows, NULLs, NaNs and min / max / mean of usable values, before zero fill.
 
     One aggregation pass with partial aggregation on every task.
@@ -216,7 +218,7 @@ def feature_null_profile(market: DataFrame, features: Sequence[str], as_of: dt.d
     )
 
 
-def feature_drift(snapshots: DataFrame, features: Sequence[str], as_of: dt.date) -> DataFrame:
+def feature_drift(snapshots: DataFrame, features: Sequence[str], as_of: dt.date | None) -> DataFrame:
     """Per (scrape, slot): rows, mean and sample std (0 for a single row) of the filled features."""
     assembled = assemble(snapshots, features, as_of, keep=("scrape_id",))
     stats = feature_stats(assembled, "features", len(features), ["scrape_id"])

@@ -127,6 +127,25 @@ def cluster_mix(labelled: DataFrame, by: str) -> DataFrame:
     )
 
 
+def feature_importance(labelled: DataFrame, features: Sequence[str], vec: str) -> DataFrame:
+    """(slot, feature, importance): the share of each feature's squared deviations that lies between clusters.
+
+    Each cluster is summarised by its size, mean and variance per feature, which merge
+    from task to task; the rest is arithmetic on one row per cluster. The share is that
+    between clusters of both parts together, so it never leaves 0..1. A constant feature gets 0.
+    """
+    dims = range(len(features))
+    slots = F.array(*[
+        F.struct(F.lit(s).alias("slot"), F.lit(features[s]).alias("feature"), F.avg(F.col(vec)[s]).alias("mean"), F.var_pop(F.col(vec)[s]).alias("variance"))
+        for s in dims])
+    per = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), slots.alias("slots")).select("n", F.inline("slots"))
+    overall = per.groupBy("slot").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("centre"))
+    between = F.sum(F.col("n") * F.pow(F.col("mean") - F.col("centre"), F.lit(2)))
+    within = F.sum(F.col("n") * F.col("variance"))
+    return per.join(F.broadcast(overall), "slot").groupBy("slot", "feature").agg(between.alias("b"), within.alias("w")).select(
+        "slot", "feature", F.when(F.col("b") + F.col("w") > 0, F.col("b") / (F.col("b") + F.col("w"))).otherwise(0.0).alias("importance"))
+
+
 def host_portfolio(labelled: DataFrame) -> DataFrame:
     """Per host: listings, segments used, the most frequent segment and its share.
 
@@ -219,6 +238,21 @@ def license_share(market: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     ).withColumn("exempt_share", F.col("exempt") / F.col("listings"))
 
 
+def adjusted_rand_index_by(pairs: DataFrame, key: str) -> DataFrame:
+    """(key, rows, ari): the adjusted Rand index of the labels ``a`` and ``b`` within each group of rows.
+
+    NULL for a single row, and where the labels leave nothing to agree on. Works on one row per pair of labels.
+    """
+    cells = pairs.groupBy(key, "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    pairs_in = lambda n: n * (n - F.lit(1)) / F.lit(2.0)
+    total = lambda by, name: cells.groupBy(key, *by).agg(F.sum("n").alias("n")).groupBy(key).agg(F.sum(pairs_in(F.col("n"))).alias(name))
+    sums = total(["a", "b"], "S").join(total(["a"], "A"), key).join(total(["b"], "B"), key).join(
+        cells.groupBy(key).agg(F.sum("n").alias("rows")), key)
+    expected = F.try_divide(F.col("A") * F.col("B"), pairs_in(F.col("rows").cast("double")))
+    most = (F.col("A") + F.col("B")) / F.lit(2.0)
+    return sums.select(key, "rows", F.when(most != expected, (F.col("S") - expected) / (most - expected)).alias("ari"))
+
+
 def adjusted_rand_index(pairs: DataFrame) -> DataFrame:
     """ARI of two labellings given as (a, b) columns, from the contingency table.
 

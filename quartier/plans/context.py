@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartier.operators.features import PreparedFeatures, prepare_features
 from quartier.operators.kmeans import KMeansResult, reproducible_kmeans
 from quartier.operators.snapshots import market_listings
+from quartier.sources.models import FixedModel, load_model
 from quartier.sources.tables import SegmentRun, load_segment_runs, read_listings, run_for
 
 # Lloyd updates of the reproducible k-means used by the reports.
@@ -59,21 +60,6 @@ class MarketJob:
         return self.kmeans(main.k, main.space)
 
 
-@dataclass
-class FixedModel:
-    """A segmentation fitted once on the market and then only applied.
-
-    Scaler statistics and final centres of the reproducible k-means; rows
-    are scaled with these statistics and never refitted.
-    """
-
-    features: tuple[str, ...]
-    as_of: object
-    means: list[float]
-    stds: list[float]
-    centres: list[list[float]]
-
-
 def fit_market_model(spark: SparkSession, tables_dir: str) -> FixedModel:
     """Fit the main segmentation on the market (scaler plus reproducible k-means centres)."""
     job = MarketJob(spark, tables_dir)
@@ -83,6 +69,11 @@ def fit_market_model(spark: SparkSession, tables_dir: str) -> FixedModel:
     )
 
 
+def market_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> FixedModel:
+    """The newest model saved under ``model_dir``, or without a folder one fitted on the market."""
+    return load_model(spark, model_dir) if model_dir else fit_market_model(spark, tables_dir)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered as views under their
 # names. These restate the jobs declaratively, one CTE chain per result, and
@@ -134,6 +125,9 @@ cleaned AS (
   FROM stripped s
 )"""
 
+# The zero-filled feature vector of a cleaned row.
+SQL_FEATURE_VALUES = ", ".join(_sql_fill(_sql_feature(f)) for f in LISTING_FEATURES)
+
 SQL_MARKET = """
 market AS (
   SELECT * EXCLUDE (_rn) FROM (
@@ -151,7 +145,7 @@ feats AS (
     """ + _sql_fill("price_clean") + """ AS price,
     license_flag AS license,
     CAST(coalesce(hsd, 0) AS INTEGER) AS host_since_days,
-    [""" + ", ".join(_sql_fill(_sql_feature(f)) for f in LISTING_FEATURES) + """] AS features
+    [""" + SQL_FEATURE_VALUES + """] AS features
   FROM cleaned
 ),
 long_raw AS (

@@ -8,8 +8,6 @@ by label numbers.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from quartier.operators.kmeans import assign_to_centres, centre_members, mllib_f
 from quartier.plans.context import MarketJob
 from quartier.session import output_root
 from quartier.sources.folders import publish
+from quartier.sources.models import FixedModel, save_model
 from quartier.sources.tables import run_for
 
 
@@ -27,25 +26,12 @@ def _fit(job: MarketJob, purpose: str) -> tuple[list[list[float]], str]:
     return mllib_kmeans(job.prepared.df, vec, run.k, run.seed, run.max_iter), vec
 
 
-def save_model(spark: SparkSession, path: str, job: MarketJob, centres: list[list[float]],
-               space: str) -> None:
-    """Save centres with the feature names, space and scaler statistics."""
-    model = {
-        "space": space,
-        "features": list(job.prepared.feature_names),
-        "means": job.prepared.means,
-        "stds": job.prepared.stds,
-        "centres": centres,
-    }
-    publish(spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1), path)
-
-
 def kmeans_scaled(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Main MLlib model (k 4, seed 1) on standardised features: centres with member counts."""
     model_path = model_path or f"{output_root(spark)}/kmeans_scaled_model"
     job = MarketJob(spark, tables_dir, purpose="main")
     centres, vec = _fit(job, "main")
-    save_model(spark, model_path, job, centres, "scaled")
+    save_model(spark, FixedModel(job.run.features, job.run.as_of, job.prepared.means, job.prepared.stds, centres), model_path)
     return centre_members(job.prepared.df, vec, centres)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartier.operators import reports
@@ -14,7 +14,7 @@ from quartier.operators.incremental import VersionedTable, fingerprints, upserte
 from quartier.operators.snapshots import snapshot_listings
 from quartier.plans.context import (
     LISTING_FEATURES, REPRODUCIBLE_UPDATES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob,
-    fit_market_model, sql_reproducible_kmeans,
+    market_model, sql_reproducible_kmeans,
 )
 from quartier.session import output_root
 from quartier.sources.folders import publish
@@ -85,6 +85,12 @@ def cluster_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.map_tiles(_labelled_market(MarketJob(spark, tables_dir)))
 
 
+def segment_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features set the segments apart: the share of each feature's variation that lies between segments."""
+    job = MarketJob(spark, tables_dir)
+    return reports.feature_importance(_labelled_market(job), job.run.features, "scaled_features")
+
+
 def cluster_room_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments against room types, with each combination's share of its segment."""
     return reports.cluster_mix(_labelled_market(MarketJob(spark, tables_dir)), "room_type")
@@ -149,9 +155,8 @@ def elbow_curve_reproducible(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).join(F.broadcast(ks), "run").select(F.col("run").alias("run_id"), "k", "wcss")
 
 
-def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reproducible k-means (k 4, scaled within the scrape) fitted on every scrape separately."""
-    job = MarketJob(spark, tables_dir)
+def fit_each_scrape(job: MarketJob) -> tuple[DataFrame, DataFrame, dict]:
+    """Reproducible k-means fitted on every scrape: labels, the scaler's figures and centres per scrape_id."""
     run = job.run
     dims = len(run.features)
     from quartier.session import broadcast_if_small, materialize
@@ -165,9 +170,14 @@ def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
                          [F.col(f"std_{s}") for s in range(dims)]).alias("scaled_features"),
     )
     scaled = materialize(scaled)
-    labels, _ = grouped_kmeans(scaled, "scrape_id", "scaled_features", run.k, dims,
-                               REPRODUCIBLE_UPDATES)
-    return labels.select("scrape_id", "id", "cluster", "distance")
+    labels, centres = grouped_kmeans(scaled, "scrape_id", "scaled_features", run.k, dims,
+                                     REPRODUCIBLE_UPDATES)
+    return labels.select("scrape_id", "id", "cluster", "distance"), stats, centres
+
+
+def segment_each_scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible k-means (k 4, scaled within the scrape) fitted on every scrape separately."""
+    return fit_each_scrape(MarketJob(spark, tables_dir))[0]
 
 
 def label_with_model(rows: DataFrame, model, keep=("scrape_id",)) -> DataFrame:
@@ -182,29 +192,31 @@ def label_with_model(rows: DataFrame, model, keep=("scrape_id",)) -> DataFrame:
                         keep=["id", *keep])
 
 
-def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def following_scrapes(rows: DataFrame) -> DataFrame:
+    """(from_scrape, to_scrape): each scrape_id and the next one present, a table of one row per scrape."""
+    scrapes = rows.select("scrape_id").distinct()
+    return scrapes.select(
+        F.col("scrape_id").alias("from_scrape"), F.lead("scrape_id").over(Window.orderBy("scrape_id")).alias("to_scrape")
+    ).filter(F.col("to_scrape").isNotNull())
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Listings moving between segments from each scrape to the next, under one fixed model.
 
+    The model is the newest saved under ``model_dir``, or without a folder one fitted on the market.
+
     Each scrape is paired with the next scrape present (a table of one row
     per scrape, joined by broadcast after its size is checked); the labels of
     each scrape are joined to those of the next scrape on the listing id.
     """
-    from pyspark.sql import Window
-
-    from quartier.plans.context import fit_market_model
     from quartier.session import broadcast_if_small
 
     job = MarketJob(spark, tables_dir)
-    model = fit_market_model(spark, tables_dir)
+    model = market_model(spark, tables_dir, model_dir)
     labels = label_with_model(snapshot_listings(job.listings), model).select("scrape_id", "id", "cluster")
-    # One row per scrape: ordering this small table in a single task is cheap.
-    scrapes = labels.select("scrape_id").distinct()
-    following = scrapes.select(
-        "scrape_id", F.lead("scrape_id").over(Window.orderBy("scrape_id")).alias("to_scrape")
-    ).filter(F.col("to_scrape").isNotNull())
-    start = labels.join(broadcast_if_small(following), "scrape_id").select(
-        F.col("scrape_id").alias("from_scrape"), "to_scrape", "id", F.col("cluster").alias("from_cluster")
-    )
+    start = labels.withColumnRenamed("scrape_id", "from_scrape").join(
+        broadcast_if_small(following_scrapes(labels)), "from_scrape"
+    ).select("from_scrape", "to_scrape", "id", F.col("cluster").alias("from_cluster"))
     end = labels.select(
         F.col("scrape_id").alias("to_scrape"), "id", F.col("cluster").alias("to_cluster")
     )
@@ -214,7 +226,7 @@ def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
-                                table_dir: str | None = None) -> DataFrame:
+                                table_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Apply every scrape to a segments table keyed by listing and return the table.
 
     The table lies under ``table_dir`` in a folder of its own for each source
@@ -222,7 +234,7 @@ def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
     unchanged since they were applied are skipped; late ones, and late rows of earlier ones, are merged.
     """
     job = MarketJob(spark, tables_dir)
-    model = fit_market_model(spark, tables_dir)
+    model = market_model(spark, tables_dir, model_dir)
     state = repr((tables_dir, model.features, model.as_of, model.means, model.stds, model.centres))
     name = hashlib.sha256(state.encode()).hexdigest()[:16]
     table = VersionedTable(spark, f"{table_dir or output_root(spark) + '/segments'}/{name}")
@@ -286,6 +298,16 @@ SELECT CAST(floor(latitude * 100.0) AS BIGINT) AS cell_lat, CAST(floor(longitude
 FROM labelled GROUP BY ALL
 """
 
+SEGMENT_FEATURE_IMPORTANCE_SQL = "WITH " + SQL_MAIN_LABELS + """,
+names AS (SELECT * FROM """ + "(VALUES " + ", ".join(
+    f"({i}, '{n}')" for i, n in enumerate(LISTING_FEATURES)) + """) AS t(slot, feature)),
+per AS (SELECT s.slot, k.cluster, count(*) AS n, avg(s.v) AS m FROM long_scaled s JOIN km_labels k USING (id) GROUP BY ALL),
+overall AS (SELECT slot, avg(v) AS m, var_pop(v) * count(*) AS t FROM long_scaled GROUP BY slot)
+SELECT CAST(o.slot AS INTEGER) AS slot, any_value(names.feature) AS feature,
+  CASE WHEN any_value(o.t) = 0 THEN 0.0 ELSE sum(p.n * (p.m - o.m) * (p.m - o.m)) / any_value(o.t) END AS importance
+FROM per p JOIN overall o USING (slot) JOIN names USING (slot) GROUP BY o.slot
+"""
+
 CLUSTER_ROOM_TYPE_MIX_SQL = _LABELLED + """
 SELECT cluster, room_type, count(*) AS listings,
   count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share
