@@ -9,6 +9,7 @@ loses rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -16,9 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quartier.operators import reports
+from quartier.operators.features import prepare_features
+from quartier.operators.kmeans import reproducible_kmeans
+from quartier.operators.snapshots import latest_per_key
+from quartier.plans.context import REPRODUCIBLE_UPDATES
+from quartier.plans.mllib_runs import write_layers
 from quartier.session import materialize, output_root
 from quartier.sources import csv_files
-from quartier.sources.tables import read_listing_files
+from quartier.sources.folders import published
+from quartier.sources.tables import SegmentRun, load_segment_runs, read_listing_files, run_for
 
 
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +42,36 @@ def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_committed(spark, out_dir, "accepted", csv_files.ingest(files).accepted.schema)
 
 
+def latest_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per listing: its record in the delivery that arrived last, then in the highest file_id and record_no."""
+    arrived = records.join(files.select("file_id", "received_at"), "file_id")
+    newest = [F.col(c).desc() for c in ("received_at", "file_id", "record_no")]
+    return latest_per_key(arrived, ["id"], newest).drop("received_at")
+
+
+def segment_records(records: DataFrame, run: SegmentRun, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Prepare and cluster listing rows, one per id, and publish the report and the map layers under ``out_dir``.
+
+    Host tenure is counted to ``as_of``, by default to the day of the run. Returns the report as written.
+    """
+    prepared = prepare_features(records, run.features, as_of)
+    labels = reproducible_kmeans(prepared.df, prepared.vectors(run.space), run.k, REPRODUCIBLE_UPDATES).labels
+    labelled = materialize(prepared.df.join(labels.select("id", "cluster"), "id"))
+    write_layers(labelled, out_dir)
+    return published(reports.segment_report(labelled), f"{out_dir}/report")
+
+
+def segment_listing_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw CSV deliveries to segments in one run: (id, latitude, longitude, price, room_type, cluster).
+
+    Deliveries are ingested with their quarantines, each listing's latest record is prepared, scaled over
+    these rows alone and clustered with the main run's settings, and report and layers are published.
+    """
+    run = run_for(load_segment_runs(spark, tables_dir), "main")
+    records = latest_records(ingest_listing_files(spark, tables_dir), read_listing_files(spark, tables_dir))
+    return segment_records(records, run, out_dir or f"{output_root(spark)}/segment_listing_files", run.as_of)
+
+
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered CSV record as named text fields, re-deliveries included."""
     return csv_files.csv_scan(read_listing_files(spark, tables_dir))
