@@ -9,8 +9,9 @@ zero); a centre without members keeps its value; a final assignment follows
 the last update.
 
 Each update is one pass over the rows: every Arrow batch is assigned with
-NumPy, and Spark sums the members' coordinates per (model, centre) as exact
-decimals with map-side partial aggregation. Only the centres
+NumPy, and each task hands on only the sums of its members' coordinates, one row
+per (model, centre). Sums are whole numbers of 1e-12, so they are exact and don't
+depend on partitioning, whatever the size of the values. Only the centres
 (models x k x d numbers) travel to and from the Spark driver. Several
 models (one per scrape, or one per configured k) are fitted in the same
 passes by keying rows with their model.
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -49,11 +50,10 @@ class KMeansResult:
         return spark.createDataFrame(data, "cluster int, slot int, feature string, value double")
 
 
-# Coordinates are summed in this decimal type: 26 integer and 12 fractional digits.
-EXACT_SUM = "decimal(38,12)"
+# Coordinates are summed in units of 1 / UNITS.
+UNITS = 10**12
 
 _SIX_PLACES = Decimal("0.000001")
-_EXACT = Context(prec=60)
 
 
 def round6(x: float) -> float:
@@ -61,9 +61,11 @@ def round6(x: float) -> float:
     return float(Decimal(repr(float(x))).quantize(_SIX_PLACES, rounding=ROUND_HALF_UP))
 
 
-def round6_decimal(x: Decimal) -> float:
-    """Round an exact decimal half away from zero to 6 decimals."""
-    return float(x.quantize(_SIX_PLACES, rounding=ROUND_HALF_UP, context=_EXACT))
+def mean6(total: int, n: int) -> float:
+    """The mean of ``n`` values whose sum is ``total / UNITS``, rounded half away from zero to 6 decimals."""
+    step = n * UNITS // 10**6
+    millionths = (2 * abs(total) + step) // (2 * step)
+    return (millionths if total >= 0 else -millionths) / 10**6
 
 
 def initial_centres(df: DataFrame, vec: str, k: int, id_col: str = "id") -> list[list[float]]:
@@ -98,25 +100,53 @@ def _matrices(model: dict) -> dict:
     return {g: np.asarray(c, dtype=float) for g, c in model.items()}
 
 
-def _assigner(model: dict, dims: int):
-    """Task function: each row's nearest centre under its model, vector passed through."""
+def _exact_sums(x: np.ndarray) -> list[int]:
+    """Column sums in units of 1 / UNITS, each value rounded to such a unit."""
+    whole = np.floor(x)
+    parts = np.rint((x - whole) * UNITS)
+    large = np.abs(x) >= 1e14  # sums of smaller values fit 64 bits, for any number of rows in a batch
+    plain = lambda v: np.where(large, 0, v).astype(np.int64).sum(axis=0).tolist()
+    sums = [w * UNITS + p for w, p in zip(plain(whole), plain(parts))]
+    for row, column in np.argwhere(large):
+        sums[column] += int(whole[row, column]) * UNITS + int(parts[row, column])
+    return sums
+
+
+SUMS = "_g long, cluster int, n long, sums array<string>"
+
+
+def _sums_frame(found: dict) -> pd.DataFrame:
+    rows = [(g, j, n, [str(v) for v in sums]) for (g, j), (n, sums) in found.items()]
+    return pd.DataFrame(rows, columns=["_g", "cluster", "n", "sums"])
+
+
+def _member_sums(model: dict, dims: int):
+    """Task function: how many rows each centre gets, and the exact sums of their coordinates."""
     mats = _matrices(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
             x = np.array(pdf["_v"].tolist(), dtype=float).reshape(len(pdf), dims)
             groups = pdf["_g"].to_numpy()
-            label = np.zeros(len(pdf), dtype=np.int32)
             for g in np.unique(groups):
-                mask = groups == g
-                label[mask], _ = _nearest(x[mask], mats[g])
-            yield pd.DataFrame({"_g": groups, "cluster": label, "_v": pdf["_v"]})
+                mine = x[groups == g]
+                label, _ = _nearest(mine, mats[g])
+                for j in np.unique(label):
+                    members = mine[label == j]
+                    n, sums = found.get((int(g), int(j)), (0, [0] * dims))
+                    found[int(g), int(j)] = n + len(members), [a + b for a, b in zip(sums, _exact_sums(members))]
+        yield _sums_frame(found)
 
     return run
 
 
+def _added(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of all tasks for one centre."""
+    key = int(rows["_g"].iat[0]), int(rows["cluster"].iat[0])
+    return _sums_frame({key: (int(rows["n"].sum()), [sum(map(int, column)) for column in zip(*rows["sums"])])})
+
+
 def _labeller(model: dict, dims: int):
     """Task function: final label and distance of every row."""
     mats = _matrices(model)
@@ -142,24 +172,14 @@ def _labeller(model: dict, dims: int):
 def lloyd_updates(rows: DataFrame, model: dict, dims: int, updates: int) -> dict:
     """Run ``updates`` Lloyd steps on rows keyed ``_g`` with vectors ``_v``; one job per step.
 
-    Coordinates are summed as decimals (each double read as its shortest
-    decimal form), so member sums are exact and independent of summation
-    order; the mean is then rounded half away from zero on the Spark driver.
+    Member sums are exact and independent of summation order; the mean is
+    then rounded half away from zero on the Spark driver.
     """
     model = {g: [list(c) for c in cs] for g, cs in model.items()}
     for _ in range(updates):
-        assigned = rows.select("_g", "_v").mapInPandas(
-            _assigner(model, dims), "_g long, cluster int, _v array<double>"
-        )
-        sums = (
-            assigned.groupBy("_g", "cluster")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 *[F.sum(F.col("_v")[i].cast(EXACT_SUM)).alias(f"s{i}") for i in range(dims)])
-            .collect()
-        )
-        for r in sums:
-            n = Decimal(r["n"])
-            model[r["_g"]][r["cluster"]] = [round6_decimal(_EXACT.divide(r[f"s{i}"], n)) for i in range(dims)]
+        sums = rows.select("_g", "_v").mapInPandas(_member_sums(model, dims), SUMS)
+        for r in sums.groupBy("_g", "cluster").applyInPandas(_added, SUMS).collect():
+            model[r["_g"]][r["cluster"]] = [mean6(int(total), r["n"]) for total in r["sums"]]
     return model
 
 

@@ -29,6 +29,9 @@ ROOM_TYPE_DEFAULT = "gray"
 # Licence-flag colours of the licence map: 0 (exempt) red, 1 blue; no default.
 LICENSE_COLOURS = {0: "red", 1: "blue"}
 
+# From here on, values are summed as doubles instead of decimals.
+LARGE_VALUE = 1e15
+
 # Gap between stacked clusters in the silhouette plot.
 SILHOUETTE_GAP = 10
 
@@ -208,9 +211,28 @@ def centres_in_original_units(spark: SparkSession, centres: list[list[float]],
     )
 
 
-def truncated_mean(c) -> Column:
-    """Mean truncated toward zero, from an exact decimal sum (so whole means stay whole)."""
-    return (F.sum(F.col(c).cast("decimal(38,12)")) / F.count(F.lit(1))).cast("long")
+def truncated(total: Column, large: Column, n: Column) -> Column:
+    """``(total + large) / n`` truncated toward zero; NULL where that is no 64-bit number.
+
+    ``total`` is an exact decimal. ``large`` adds up values too large for one as doubles, and is 0 without any.
+    """
+    return F.when(F.coalesce(large, F.lit(0.0)) == 0, (total / n).try_cast("long")).otherwise(
+        ((total.cast("double") + large) / n).try_cast("long"))
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of the values below 1e15 as decimals, so that whole means stay whole; 0 without any."""
+    return F.sum(F.when(F.abs(c) < LARGE_VALUE, c).otherwise(0.0).cast("decimal(38,12)"))
+
+
+def large_sum(c: Column) -> Column:
+    """Sum of the values from 1e15 on, which as decimals would overflow; 0 without any."""
+    return F.sum(F.when(F.abs(c) < LARGE_VALUE, 0.0).otherwise(c))
+
+
+def truncated_mean(c: str) -> Column:
+    """Mean truncated toward zero, for values of any size."""
+    return truncated(exact_sum(F.col(c)), large_sum(F.col(c)), F.count(F.lit(1)))
 
 
 def headline_figures(prepared: DataFrame) -> DataFrame:

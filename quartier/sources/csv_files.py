@@ -127,32 +127,18 @@ def read_csv(spark, paths, schema=None, required: Sequence[str] = ()) -> DataFra
 # ---------------------------------------------------------------------------
 # Raw scan: one row per (file, record, header field)
 
-SCAN_SCHEMA = "file_id long, record_no int, field_no int, column string, value string"
+SCAN_SCHEMA = "file_id long, record_no int, header array<string>, fields array<string>"
 
 
 def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for file_id, body in zip(pdf["file_id"], pdf["body"]):
             try:
-                records = tokenize(body or "")
+                header, *records = tokenize(body or "") or [[]]
             except CsvError:
                 continue
-            if len(records) < 2:
-                continue
-            header = records[0]
-            width = len(header)
-            out_file, out_rec, out_field, out_col, out_val = [], [], [], [], []
-            for record_no, record in enumerate(records[1:], start=1):
-                for i in range(width):
-                    out_file.append(file_id)
-                    out_rec.append(record_no)
-                    out_field.append(i + 1)
-                    out_col.append(header[i])
-                    out_val.append(_none_if_empty(record[i]) if i < len(record) else None)
             yield pd.DataFrame({
-                "file_id": out_file, "record_no": out_rec, "field_no": out_field,
-                "column": out_col, "value": out_val,
-            })
+                "file_id": file_id, "record_no": range(1, len(records) + 1), "header": [header] * len(records), "fields": records})
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -162,7 +148,10 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def csv_scan(files: DataFrame) -> DataFrame:
     """Every record of every delivery as named text fields, without validation."""
-    return spread_files(files.select("file_id", "body")).mapInPandas(_scan_batches, SCAN_SCHEMA)
+    records = spread_files(files.select("file_id", "body")).mapInPandas(_scan_batches, SCAN_SCHEMA)
+    value = F.get("fields", F.col("field_no") - 1)
+    return records.select("*", F.posexplode("header").alias("at", "column")).withColumn("field_no", F.col("at") + 1).select(
+        "file_id", "record_no", "field_no", "column", F.when(value != "", value).alias("value"))
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quartier.functions.cleaning import clean_price, zero_fill
 from quartier.operators.features import assemble, scale_expression
 from quartier.functions.vectors import with_nearest
+from quartier.operators.reports import exact_sum, large_sum, truncated
 from quartier.operators.snapshots import merge_scrape
 from quartier.sources.folders import step_paths, write_step
 
@@ -131,19 +132,10 @@ def kpis_from_deltas(deltas: DataFrame) -> DataFrame:
     Added and replaced values are summed as exact decimals, so retractions
     cancel exactly.
     """
-    def exact(c):
-        return F.sum(F.col(c).cast("decimal(38,12)"))
-
-    sums = deltas.groupBy("scrape_id").agg(
-        F.sum("d_rows").alias("n"),
-        (exact("new_price") - exact("old_price")).alias("p"),
-        (exact("new_reviews") - exact("old_reviews")).alias("r"),
-    )
-    return sums.select(
-        "scrape_id", F.col("n").cast("long").alias("total_listings"),
-        (F.col("p") / F.col("n")).cast("long").alias("avg_price"),
-        (F.col("r") / F.col("n")).cast("long").alias("avg_reviews"),
-    )
+    change = lambda total, c: total(F.col(f"new_{c}")) - total(F.col(f"old_{c}"))
+    mean = lambda c: truncated(change(exact_sum, c), change(large_sum, c), F.sum("d_rows")).alias(f"avg_{c}")
+    return deltas.groupBy("scrape_id").agg(
+        F.sum("d_rows").cast("long").alias("total_listings"), mean("price"), mean("reviews"))
 
 
 # ---------------------------------------------------------------------------
@@ -171,12 +163,14 @@ def start_assign(stream: DataFrame, sink: str, checkpoint: str, features, as_of,
 
 
 def start_centre_updates(stream: DataFrame, centres_dir: str, checkpoint: str, features, as_of,
-                         means, stds, initial_centres, decay: float = 0.9) -> StreamingQuery:
+                         means, stds, initial_centres, initial_weights=None, decay: float = 0.9) -> StreamingQuery:
     """Move centres with every micro-batch, forgetting old rows by ``decay`` per batch.
 
     For centre j with weight w and a batch adding m rows with sum S:
     ``c <- (decay * w * c + S) / (decay * w + m)`` and ``w <- decay * w + m``
-    (the mini-batch rule of streaming k-means). Each batch writes the new
+    (the mini-batch rule of streaming k-means). ``initial_weights`` says how many
+    rows each fitted centre stands for; without them the first rows replace the
+    centres at once. Each batch writes the new
     centres once per batch into a step folder of ``centres_dir``; a replayed
     batch reuses its complete earlier write, so restarts give the same
     result.
@@ -187,7 +181,7 @@ def start_centre_updates(stream: DataFrame, centres_dir: str, checkpoint: str, f
     def previous(batch_id: int):
         earlier = {b: p for b, p in step_paths(spark, centres_dir).items() if b < batch_id}
         if not earlier:
-            return [list(c) for c in initial_centres], [0.0] * k
+            return [list(c) for c in initial_centres], [float(w) for w in initial_weights or [0.0] * k]
         rows = sorted(spark.read.parquet(earlier[max(earlier)]).collect(), key=lambda r: r["cluster"])
         return [list(r["centre"]) for r in rows], [float(r["weight"]) for r in rows]
 
