@@ -23,7 +23,7 @@ from quartier.operators.kmeans import reproducible_kmeans
 from quartier.operators.snapshots import latest_per_key
 from quartier.plans.context import REPRODUCIBLE_UPDATES
 from quartier.plans.mllib_runs import write_layers
-from quartier.session import materialize, output_root
+from quartier.session import materialize, output_root, table_root
 from quartier.sources import csv_files
 from quartier.sources.folders import published
 from quartier.sources.tables import SegmentRun, load_segment_runs, read_listing_files, run_for
@@ -32,12 +32,12 @@ from quartier.sources.tables import SegmentRun, load_segment_runs, read_listing_
 def ingest_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted, typed listing rows of every first delivery (file_id, record_no, ...).
 
-    New deliveries are ingested into the tables of this source below the session's
-    output root, quarantines included, and all rows committed there are returned.
+    New deliveries are ingested into the tables kept for this source, quarantines
+    included, and all rows committed there are returned.
     """
     files = read_listing_files(spark, tables_dir)
     source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
-    out_dir = f"{output_root(spark)}/ingest/{source}"
+    out_dir = f"{table_root(spark)}/ingest/{source}"
     run_ingest(spark, files, out_dir)
     return read_committed(spark, out_dir, "accepted", csv_files.ingest(files).accepted.schema)
 

@@ -12,7 +12,7 @@ from quartier.operators import reports, snapshots
 from quartier.operators.features import prepare_features
 from quartier.operators.incremental import VersionedTable, fingerprints
 from quartier.plans.context import SQL_CLEANED_ROWS, SQL_FEATURES, SQL_MARKET, MarketJob
-from quartier.session import output_root
+from quartier.session import output_root, table_root
 from quartier.sources.folders import published
 from quartier.sources.tables import load_segment_runs, read_listings, run_for
 
@@ -43,10 +43,10 @@ def snapshot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's latest state with its first scrape and number of scrapes seen.
 
-    The table is kept below the session's output root, in a folder for each source.
+    The table is kept in a folder for each source, which a later run brings up to date.
     """
     source = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
-    return refresh_current_listings(spark, tables_dir, f"{output_root(spark)}/current_listings/{source}")
+    return refresh_current_listings(spark, tables_dir, f"{table_root(spark)}/current_listings/{source}")
 
 
 def clean_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from quartier.plans.context import (
     LISTING_FEATURES, REPRODUCIBLE_UPDATES, SQL_FEATURES, SQL_MAIN_LABELS, MarketJob,
     market_model, sql_reproducible_kmeans,
 )
-from quartier.session import output_root
+from quartier.session import output_root, table_root
 from quartier.sources.folders import publish
 from quartier.sources.tables import run_for
 
@@ -237,7 +237,7 @@ def incremental_segment_refresh(spark: SparkSession, tables_dir: str,
     model = market_model(spark, tables_dir, model_dir)
     state = repr((tables_dir, model.features, model.as_of, model.means, model.stds, model.centres))
     name = hashlib.sha256(state.encode()).hexdigest()[:16]
-    table = VersionedTable(spark, f"{table_dir or output_root(spark) + '/segments'}/{name}")
+    table = VersionedTable(spark, f"{table_dir or table_root(spark) + '/segments'}/{name}")
     snaps = snapshot_listings(job.listings)
 
     def with_scrapes(now: DataFrame | None, scrape_ids: list[int]) -> DataFrame:

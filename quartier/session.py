@@ -62,6 +62,18 @@ def output_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/quartier-out-{uuid.uuid4().hex[:12]}"
 
 
+def table_root(spark: SparkSession) -> str:
+    """Folder of the tables that jobs keep from run to run, so that a restart finds what was done.
+
+    ``quartier.output.dir`` wins, then a fixed folder below the ``spark.checkpoint.dir`` that the
+    cluster names. A session without either has nowhere lasting, and starts anew in :func:`output_root`.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if spark.conf.get(OUTPUT_DIR_CONF, None) or not shared:
+        return output_root(spark)
+    return f"{shared.rstrip('/')}/quartier-tables"
+
+
 # Largest lookup table joined by broadcast when its size is only known at run time.
 BROADCAST_ROWS = 100_000
 

@@ -20,7 +20,7 @@ from quartier.operators.features import assemble, scale_expression
 from quartier.functions.vectors import with_nearest
 from quartier.operators.reports import exact_sum, large_sum, truncated
 from quartier.operators.snapshots import merge_scrape
-from quartier.sources.folders import step_paths, write_step
+from quartier.sources.folders import latest, publish, read_latest, step_paths, write_step
 
 ROW_KEY = ["id", "scrape_id", "scraped_at"]
 
@@ -123,6 +123,14 @@ def kpi_deltas(stream: DataFrame, buckets: int = KPI_BUCKETS) -> DataFrame:
 
 
 def start_kpis(stream: DataFrame, sink: str, checkpoint: str, buckets: int = KPI_BUCKETS) -> StreamingQuery:
+    """Start or resume the figures; a checkpoint keeps the number of buckets that it was begun with.
+
+    Listings are found again only in the bucket that holds their state.
+    """
+    spark, kept = stream.sparkSession, f"{checkpoint.rstrip('/')}/buckets"
+    if latest(spark, kept) is None:
+        publish(spark.createDataFrame([(buckets,)], "buckets int").coalesce(1), kept)
+    buckets = read_latest(spark, kept).first()["buckets"]
     return _start(kpi_deltas(stream, buckets), sink, checkpoint)
 
 

@@ -129,3 +129,28 @@ def test_current_table_stream_equals_the_batch_merge_in_any_order(spark, small_t
         run_twice(order, out, lambda: streams.start_current_listings(
             listing_stream(spark, f"{out}/landing", 2), f"{out}/table", f"{out}/ckpt"))
         assert sorted(map(repr, streams.current_table(spark, f"{out}/table").collect())) == want
+
+
+def test_a_checkpoint_keeps_its_number_of_buckets(spark, small_tables, staged):
+    """A restart that asks for another number still finds each listing's state, so none counts twice."""
+    _, files = staged
+    out, buckets = tempfile.mkdtemp(prefix="buckets-"), iter([4, 7])
+    run_twice(files, out, lambda: streams.start_kpis(
+        listing_stream(spark, f"{out}/landing", 1), f"{out}/sink", f"{out}/ckpt", next(buckets)))
+    got = streams.kpis_from_deltas(spark.read.parquet(f"{out}/sink")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, market.kpis_by_scrape(spark, small_tables).collect()))
+
+
+def test_fitted_centres_keep_their_weight_when_rows_arrive(spark, small_tables, staged):
+    """Centres that stand for many rows hardly move with a few new ones."""
+    _, files = staged
+    out, model = tempfile.mkdtemp(prefix="weights-"), fit_market_model(spark, small_tables)
+    deliver(files[:1], f"{out}/landing", 0)
+    moved = {}
+    for weight in (0, 10**9):
+        drain(streams.start_centre_updates(
+            listing_stream(spark, f"{out}/landing", 1), f"{out}/centres-{weight}", f"{out}/ckpt-{weight}",
+            model.features, model.as_of, model.means, model.stds, model.centres, [weight] * len(model.centres)))
+        rows = streams.latest_centres(spark, f"{out}/centres-{weight}").collect()
+        moved[weight] = max(abs(a - b) for r in rows for a, b in zip(r.centre, model.centres[r.cluster]))
+    assert moved[10**9] < 1e-3 < moved[0]
