@@ -23,7 +23,7 @@ from quartier.sources.tables import read_table
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, on pairs of words."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2).drop("key", "keeper")
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=2, count_links=False).drop("key", "keeper")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the filter allows each page, its aliases considered."""
     pages = read_table(spark, tables_dir, "pages")
     judged = judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, action string"), page_links(pages))
-    found = pages.select("page_id", "url")
-    return found.join(judged, found["url"].eqNullSafe(judged["url"])).select("page_id", "host", "path", "rule", "verdict")
+    columns = ["page_id", "host", "path", "rule", "verdict"]
+    without = pages.where("url is null").select("page_id", F.lit("").alias("host"), F.lit("").alias("path"), F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
+    return pages.select("page_id", "url").join(judged, "url").select(columns).union(without)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF = 1024
+LEAF = 32
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 EDITS = "array<struct<at:long,removed:long,inserted:string>>"
 
@@ -51,8 +51,10 @@ class CountTree:
         self.n, self.half = len(leaves), 1 << max(0, int(len(leaves) - 1).bit_length())
         self.sums = np.zeros((2 * self.half, 2), np.int64)
         self.sums[self.half : self.half + self.n] = leaves
-        for i in range(self.half - 1, 0, -1):
-            self.sums[i] = self.sums[2 * i] + self.sums[2 * i + 1]
+        row = self.half
+        while row > 1:
+            self.sums[row // 2 : row] = self.sums[row : 2 * row].reshape(-1, 2, 2).sum(axis=1)
+            row //= 2
 
     @property
     def leaves(self) -> np.ndarray:

@@ -25,6 +25,8 @@ BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8)
 NOT_LETTERS = bytes(i for i in range(128) if not chr(i).isalpha())
 MOST_COUNTED = 8
+#: Sentences whose swaps are worked out together.
+SENTENCES = 1024
 #: Terms of one line can stand for each other in a sentence.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
@@ -93,6 +95,19 @@ def swapped_sentences(text: str, terms: tuple[tuple[str, ...], ...]) -> list[tup
     return [(s, pattern.sub(lambda m: other[m[0].lower()], s)) for s in re.split(r"[.!?\n]+", text) if pattern.search(s)]
 
 
+def _changes(pairs: list[tuple[str, str]], buckets: np.ndarray) -> Iterator[dict]:
+    """For each pair of sentences, the features whose counts differ and by how much."""
+    width = len(buckets)
+    (r, c, v, _), (s, d, w, _) = (_counts(pa.array(side), buckets) for side in zip(*pairs))
+    keys, inverse = np.unique(np.concatenate([r * width + c, s * width + d]), return_inverse=True)
+    change = np.bincount(inverse, np.concatenate([v, -w]), len(keys))
+    keys, change = keys[change != 0], change[change != 0]
+    at = np.searchsorted(keys, np.arange(len(pairs) + 1) * width)
+    for a, b in zip(at[:-1], at[1:]):
+        if a < b:
+            yield {"toxic": None, "columns": keys[a:b] % width, "counts": change[a:b]}
+
+
 def _examples(buckets: np.ndarray, terms: tuple[tuple[str, ...], ...]):
     """Sparse rows for the fit: a labelled text, or (toxic null) the change that a swap makes."""
     width = len(buckets)
@@ -104,26 +119,23 @@ def _examples(buckets: np.ndarray, terms: tuple[tuple[str, ...], ...]):
             at = np.searchsorted(rows, np.arange(len(batch) + 1))
             out = [{"toxic": toxic, "columns": np.append(cols[a:b], width), "counts": np.append(n[a:b], size)}
                    for toxic, a, b, size in zip(batch.column("toxic").to_pylist(), at[:-1], at[1:], length)]
-            pairs = [p for t in batch.column("text") for p in swapped_sentences(t.as_py() or "", terms)]
-            for side, sign in ((0, 1), (1, -1)) if pairs else ():
-                r, c, v, _ = _counts(pa.array([p[side] for p in pairs]), buckets)
-                change = change + np.bincount(r * width + c, v * sign, len(pairs) * width) if side else np.bincount(r * width + c, v * sign, len(pairs) * width)
-            if pairs:
-                for row in change.reshape(len(pairs), width):
-                    if len(some := np.flatnonzero(row)):
-                        out.append({"toxic": None, "columns": some, "counts": row[some]})
             yield pa.RecordBatch.from_pylist(out, schema)
+            for text in batch.column("text"):
+                pairs = swapped_sentences(text.as_py() or "", terms)
+                for k in range(0, len(pairs), SENTENCES):
+                    yield pa.RecordBatch.from_pylist(list(_changes(pairs[k : k + SENTENCES], buckets)), schema)
     return run
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, features: int = 1000, swap_penalty: float = 1.0,
+    docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, features: int = 1000, swap_penalty: float = 1.0, most_swaps: int = 10_000,
     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, steps: int = 200, id_column: str = "doc_id", text_column: str = "text",
 ) -> ToxicityModel:
     """Fit to the documents that ``labels`` (doc_id, toxic) marks.
 
     At most about ``most_rows`` labelled documents are used, drawn by a hash of
-    their id. A document labelled more than once is toxic if any label says so;
+    their id, and at most ``most_swaps`` of their sentences with an identity term, drawn
+    by a hash of what the swap changes. A document labelled more than once is toxic if any label says so;
     null labels and ids are left out. Without examples of both kinds, the model
     gives every text the share of toxic labels.
     """
@@ -146,8 +158,10 @@ def fit_toxicity(
     best = by_bucket.where(F.col("toxic") > F.col("seen") * prior).orderBy(told.desc(), "bucket").limit(features).select("bucket").collect()
     buckets = np.array(sorted(r[0] for r in best), np.int64)
 
-    # A few numbers for each of a bounded count of texts.
-    rows = known.mapInArrow(_examples(buckets, terms), "toxic int, columns array<int>, counts array<float>").toPandas()
+    # A few numbers for each of a bounded count of texts and of swaps.
+    examples = stored(known.mapInArrow(_examples(buckets, terms), "toxic int, columns array<int>, counts array<float>"), "examples")
+    swaps = examples.where("toxic is null").orderBy(F.xxhash64("columns", "counts")).limit(most_swaps)
+    rows = examples.where("toxic is not null").union(swaps).toPandas()
     x = np.zeros((len(rows), len(buckets) + 1), np.float32)
     for i, (c, v) in enumerate(zip(rows["columns"], rows["counts"])):
         x[i, c] = v

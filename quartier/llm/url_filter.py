@@ -1,13 +1,15 @@
 """URL filters whose decisions hold for every alias of an address.
 
-Rules name a host and a path prefix; the longest that fits decides. Redirects,
-canonical links and spellings of one address are edges of a graph. A page that no
+Rules name a host and a path prefix; the longest that fits decides. Redirects
+and canonical links are edges of a graph over addresses. A page that no
 rule fits takes the decision of its connected component: allowed if any alias is
 explicitly allowed, else blocked if any is blocked, else allowed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def exact_address(url: Column) -> Column:
+    """What a url asks its host for: the host in lower case and no fragment, but the query as it is."""
+    whole = F.regexp_replace(url, r"(?s)#.*$", "")
+    return F.concat(F.translate(F.regexp_extract(whole, r"(?s)^(.*?://[^/?]*)", 1), UPPER, LOWER), F.regexp_replace(whole, r"(?s)^.*?://[^/?]*", ""))
+
+
 def plain_address(url: Column) -> Column:
     """One spelling for an address: no scheme, mobile or www host, tracking query, fragment, ``.html`` or last slash."""
     host = F.regexp_replace(host_of(url), r"^(?:www|m|amp)\.(?=.*\.)", "")
@@ -69,23 +77,21 @@ def page_links(pages: DataFrame) -> DataFrame:
     return declared.select("from_url", resolved(F.col("base"), F.col("target")).alias("to_url")).where(F.col("to_url").rlike(SCHEME + "//"))
 
 
-def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
+def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame, address: Callable[[Column], Column] = exact_address) -> DataFrame:
     """One row for each distinct url: url, host, path, rule, verdict (``allow`` or ``block``).
 
     ``urls`` has a column url; ``rules`` (host, path, action) fit their host and its
     subdomains where the path starts with theirs, and the longest wins, ``block``
     before ``allow`` among equals; ``rule`` shows it as host and path. ``links``
-    (from_url, to_url) join aliases. A null url is a row with empty host and path,
+    (from_url, to_url) join aliases. Urls of one ``address`` are the same page; ``plain_address``
+    also takes mobile hosts, tracking queries and the like for spellings of one address, which is a guess. A null url is a row with empty host and path,
     no rule and no aliases. Other columns are ignored.
     """
     found = urls.select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = stored(_with_rule(found, rules), "urls")
-    node = lambda c: F.xxhash64(F.lit("url"), c)
-    spelled = ruled.where("host <> ''").select(node(F.col("url")).alias("a"), F.xxhash64(F.lit("address"), plain_address(F.col("url"))).alias("b"))
-    linked = links.select(
-        F.xxhash64(F.lit("address"), plain_address(F.col("from_url"))).alias("a"), F.xxhash64(F.lit("address"), plain_address(F.col("to_url"))).alias("b"))
-    groups = connected_components(spelled.union(linked))
-    placed = stored(ruled.withColumn("node", node(F.col("url"))).join(groups, "node", "left").drop("node"), "aliases")
+    node = lambda c: F.when(F.col(c).contains("://"), F.xxhash64(address(F.col(c))))
+    groups = connected_components(links.select(node("from_url").alias("a"), node("to_url").alias("b")))
+    placed = stored(ruled.withColumn("node", node("url")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"), "aliases")
     shared = placed.where("component is not null and action is not null").groupBy("component").agg(
         F.when(F.bool_or(F.col("action") == "allow"), "allow").otherwise("block").alias("of_aliases"))
     return placed.join(shared, "component", "left").select(
