@@ -13,6 +13,7 @@ each shard with itself and its visitors finds every pair.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ HALF = 32
 MEETINGS = 2048
 #: Larger shards are compared in blocks of this size, in different tasks.
 BLOCK = 8192
+#: Shards with at most so many comparisons are looked through together, and tasks take shards in bundles of about so many rows.
+SMALL_SHARD, BUNDLE = 4096, 1 << 16
 CHUNK = 1 << 20
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -96,20 +99,35 @@ def _homes(prints: DataFrame, vantage: list[int], levels: int) -> DataFrame:
     return prints.select("bits", F.explode(places).alias("p")).select("bits", "p.*")
 
 
-def _spanning(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect what is connected by pairs of a member and any row within the radius."""
-    bits, role = rows["bits"].to_numpy().view(np.uint64), rows["role"].to_numpy()
-    order = np.argsort(role, kind="stable")
-    bits, members = bits[order], int((role < 2).sum())
-    others = np.flatnonzero(role[order] != 1)
+def _spanning(bits: np.ndarray, members: int, others: int) -> list[tuple[int, int]]:
+    """Links that connect what is connected by close pairs of the first ``members`` and the rest from ``others`` on."""
     root, found = np.arange(len(bits)), []
     for start in range(0, members, 256):
-        near = np.bitwise_count(bits[start : min(start + 256, members), None] ^ bits[others]) <= RADIUS
-        for i in start + np.flatnonzero(near.sum(axis=1) > 1 if members else []):
-            linked = others[near[i - start]]
+        near = np.bitwise_count(bits[start : min(start + 256, members), None] ^ bits[others:]) <= RADIUS
+        for i in start + np.flatnonzero(near.sum(axis=1) > 0):
+            linked = others + np.flatnonzero(near[i - start])
             while len(linked := linked[root[linked] != root[i]]):
                 found.append((bits[i], bits[linked[0]]))
                 root[root == root[linked[0]]] = root[i]
+    return found
+
+
+def _in_shards(rows: pd.DataFrame) -> pd.DataFrame:
+    """Connecting links of each shard in ``rows``; the many small ones are first looked through together for close pairs."""
+    rank = np.array([1, 0, 2])[rows["role"]]  # members alone, members that are also compared with, visitors
+    order = np.lexsort((rank, rows["task"]))
+    task, rank, bits = rows["task"].to_numpy()[order], rank[order], rows["bits"].to_numpy().view(np.uint64)[order]
+    start = np.flatnonzero(np.diff(task, prepend=task[0] - 1))
+    end, shard = np.append(start[1:], len(task)), np.repeat(np.arange(len(start)), np.diff(np.append(start, len(task))))
+    members, others = np.add.reduceat(rank < 2, start, dtype=np.int64), np.add.reduceat(rank > 0, start, dtype=np.int64)
+    look = members * others > SMALL_SHARD
+    one = np.flatnonzero((rank < 2) & ~look[shard])
+    times = others[shard[one]]
+    each = np.repeat(one, times)
+    against = np.arange(len(each)) + np.repeat((end - others)[shard[one]] - np.cumsum(times) + times, times)
+    near = (np.bitwise_count(bits[each] ^ bits[against]) <= RADIUS) & (bits[each] != bits[against])
+    look[shard[each[near]]] = True
+    found = [p for n in np.flatnonzero(look) for p in _spanning(bits[start[n] : end[n]], members[n], end[n] - start[n] - others[n])]
     pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -144,7 +162,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     split = rows.join(crowded, "shard").select("shard", "bits", F.explode(in_blocks).alias("p")).select("shard", "bits", "p.*")
     whole = rows.join(crowded, "shard", "left_anti").select("shard", "bits", zero.alias("i"), zero.alias("j"), F.when(F.col("home"), 0).otherwise(2).alias("role"))
     tasks = whole.union(split).select(F.xxhash64("shard", "i", "j").alias("task"), "bits", "role")
-    return tasks.groupBy("task").applyInPandas(_spanning, "a long, b long").where("a <> b")
+    bundles = math.ceil(2 * (levels + 1) * count / BUNDLE) or 1
+    return tasks.groupBy(F.pmod("task", F.lit(bundles))).applyInPandas(_in_shards, "a long, b long").where("a <> b")
 
 
 def simhash_groups(docs: DataFrame, words: int = 3, seed: int = 42, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
