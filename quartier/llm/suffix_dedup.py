@@ -8,16 +8,21 @@ backwards from it, deep-shallow: a multikey quicksort takes eight bytes
 at a time to a shallow depth, and blind tries order what is still tied. The
 common prefixes on both sides then tell for each string around a minimizer whether
 an earlier one equals it.
+
+A minimizer of a very common passage has too many rows for one task. They are sorted in
+slices; what no slice settles is divided by further bytes around the minimizer and
+sorted again, until each string has met all its equals.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.llm.tables import broadcast_if_few, row_key, stored
@@ -27,8 +32,8 @@ LENGTH, GRAM = 100, 32
 SHIFTS = LENGTH - GRAM + 1
 SHALLOW = 24
 GROUP_ROWS = 20_000
-#: Minimizers found more often than this are settled by grouping hashes of the strings instead of sorting in one task.
-HOT = 50_000
+#: A gram that holds more than one row in so many is joined by broadcast; there are fewer such grams than this.
+COMMON = 10_000
 
 
 def minimizers(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -182,30 +187,66 @@ def repeats_earlier(contexts: np.ndarray, low: np.ndarray, high: np.ndarray) ->
     return out
 
 
+def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last column of each run of true values."""
+    edge = np.diff(np.pad(marked.astype(np.int8), ((0, 0), (1, 1))))
+    row, first = np.nonzero(edge == 1)
+    return row, first, np.nonzero(edge == -1)[1] - 1
+
+
 def _compare(rows: pa.Table) -> pa.Table:
-    rows = rows.select(["doc_id", "key", "place", "context"]).sort_by([("doc_id", "ascending"), ("key", "ascending"), ("place", "ascending")])
+    """Spans that an earlier row of the group holds too, and rows (with a context) for strings that may have equals in other slices."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("place", "ascending")])
     place = rows["place"].to_numpy()
+    at, low, high = place >> 16, place >> 8 & 255, place & 255
     contexts = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    again = np.zeros((len(rows), SHIFTS + 2), np.int8)
-    again[:, 1:-1] = repeats_earlier(contexts, place >> 8 & 255, place & 255)
-    edge = np.diff(again)
-    row, first = np.nonzero(edge == 1)
-    _, last = np.nonzero(edge == -1)
-    at = place[row] >> 16
-    return pa.table({"key": rows["key"].to_numpy()[row], "start": at - last + 1, "end": at - first + LENGTH})
+    again = repeats_earlier(contexts, low, high)
+    row, first, last = _runs(again)
+    spans = pa.table({"key": rows["key"].to_numpy()[row], "start": at[row] - last, "end": at[row] - first + LENGTH})
+    m = np.arange(SHIFTS)
+    elsewhere = rows["slices"].to_numpy()[:, None] > 1
+    row, first, last = _runs(~again & elsewhere & (low[:, None] <= m) & (m <= high[:, None]))
+    left = rows.select(["doc_id", "key", "context"]).take(pa.array(row)).append_column("place", pa.array(at[row] << 16 | first << 8 | last))
+    return pa.concat_tables([spans, left], promote_options="default").select(["doc_id", "key", "start", "end", "place", "context"])
 
 
-def _strings_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string around a minimizer on its own: a 128-bit hash and where it starts."""
-    for batch in batches:
-        out = []
-        for doc_id, key, place, context in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "key", "place", "context"))):
-            for m in range(place >> 8 & 255, (place & 255) + 1):
-                string = context[SHIFTS - 1 - m : SHIFTS - 1 - m + LENGTH]
-                out.append((doc_id, key, (place >> 16) - m, hashlib.blake2b(string, digest_size=16).digest()))
-        columns = list(zip(*out)) or [()] * 4
-        kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "key", "start", "string"])
+def _where_repeated(rows: DataFrame) -> DataFrame:
+    """The rows of a stored table whose gram others have too, with ``n``, their number.
+
+    Grams are counted in part before they meet, and the rows of a common one stay where they are.
+    """
+    counts = stored(rows.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "grams")
+    common = F.col("n") * COMMON > rows.count()
+    often = F.broadcast(counts.where(common))
+    return rows.join(often, "gram").unionByName(rows.join(often, "gram", "left_anti").join(counts.where(~common), "gram"))
+
+
+def _divided(left: DataFrame, width: int) -> DataFrame:
+    """Rows cut into blocks of ``width`` distances; the new gram is a hash of the bytes that all strings of a block share."""
+    low, high = F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
+    blocks = left.withColumn("first", F.explode(F.sequence(low - low % width, high, F.lit(width).cast("long"))))
+    cut = F.shiftleft(F.shiftright("place", 16), 16) + F.greatest(low, "first") * 256 + F.least(high, F.col("first") + width - 1)
+    core = F.substring("context", SHIFTS - F.col("first").cast("int"), F.lit(LENGTH - width + 1))
+    return blocks.select("doc_id", "key", F.xxhash64("first", core).alias("gram"), cut.alias("place"), "context")
+
+
+def _repeated_spans(contexts: DataFrame, group_rows: int) -> DataFrame:
+    """(key, start, end) of strings that an earlier row has too, sorted in groups of about ``group_rows`` rows."""
+    kind = contexts.schema["doc_id"].dataType.simpleString()
+    width, found = SHIFTS, []
+    while True:
+        groups = max(1, contexts.count() // group_rows)
+        slices = F.ceil(F.col("n") / group_rows)
+        dealt = contexts.select("doc_id", "key", "place", "context", slices.alias("slices"), F.pmod("gram", F.lit(groups)).alias("g"),
+                                F.pmod(F.xxhash64("key", "place"), slices).alias("slice"))
+        compared = stored(dealt.groupBy("g", "slice").applyInArrow(
+            _compare, f"doc_id {kind}, key long, start long, end long, place long, context binary"), "compared")
+        found.append(compared.where("context is null").select("key", "start", "end"))
+        left = compared.where("context is not null")
+        if left.isEmpty():
+            return reduce(DataFrame.union, found)
+        width = (width + 1) // 2
+        contexts = stored(_where_repeated(stored(_divided(left, width), "divided")), "contexts")
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +266,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
-def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """One row a document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans.
 
     Texts count as UTF-8 bytes. A byte goes if a string of 100 bytes over it also
@@ -236,6 +277,7 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A null text is empty. Documents without an id come last in the order, and
     different texts under one id in the order of their row keys; rows that repeat
     both are one document and get the same result. Other columns are ignored.
+    ``group_rows`` is about how many minimizers one task sorts; the result doesn't depend on it.
     """
     own = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("key", row_key("doc_id", "text"))
     described = stored(own.select("doc_id", "key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "texts")
@@ -250,21 +292,14 @@ def repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Rows that repeat find their own minimizers again: one of each counts.
     twice = broadcast_if_few(stored(known.where("not copy").groupBy("key").count().where("count > 1").select("key"), "repeated-rows"))
     texts = texts.join(twice, "key", "left_anti").union(texts.join(twice, "key", "left_semi").dropDuplicates(["key"]))
-    found = texts.select("key", "text").mapInArrow(_find_minimizers, "gram long, key long, place long")
-    shared = found.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
-    by_text = stored(shared.groupBy("key").agg(F.collect_list(F.struct("gram", "n", "place")).alias("found")), "shared")
+    found = stored(texts.select("key", "text").mapInArrow(_find_minimizers, "gram long, key long, place long"), "minimizers")
+    by_text = stored(_where_repeated(found).groupBy("key").agg(F.collect_list(F.struct("gram", "n", "place")).alias("found")), "shared")
     kind = own.schema["doc_id"].dataType.simpleString()
     contexts = stored(texts.join(by_text, "key").select("doc_id", "key", "text", "found").mapInArrow(
         _cut_contexts, f"doc_id {kind}, key long, gram long, n long, place long, context binary"), "contexts")
 
-    groups = max(1, contexts.count() // GROUP_ROWS)
-    spans = contexts.where(F.col("n") <= HOT).groupBy(F.pmod("gram", F.lit(groups)).alias("g")).applyInArrow(
-        _compare, "key long, start long, end long")
-    hot = contexts.where(F.col("n") > HOT).mapInArrow(_strings_around, f"doc_id {kind}, key long, start long, string binary")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "start")
-    earliest = hot.groupBy("string").agg(F.min(place).alias("earliest"))
-    later = hot.join(earliest, "string").where(place != F.col("earliest")).select("key", "start", F.col("start") + LENGTH)
-    by_key = stored(spans.union(later).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    spans = _repeated_spans(contexts, group_rows)
+    by_key = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     removed = stored(
         texts.select("key", "text").join(broadcast_if_few(by_key.select("key")), "key", "left_semi").join(by_key, "key").mapInArrow(
             _without_spans, "key long, n_removed long, kept_sha256 string, spans array<struct<start:long,end:long>>"), "removed")

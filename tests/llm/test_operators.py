@@ -68,20 +68,33 @@ def test_terms_are_near_wherever_they_stand(spark):
     assert got == {(first, apart): int(apart < 26) for first, apart in placed}
 
 
-def test_strings_seen_earlier_are_cut_byte_by_byte(odd_docs):
+def check_cuts(docs, **options):
+    """Compare with a plain pass over all strings of 100 bytes, in the order of the documents."""
     seen, expected = set(), {}
-    docs = {(r["doc_id"] is None, r["doc_id"], (r["text"] or "").encode()) for r in odd_docs.collect()}
-    for _, doc_id, data in sorted(docs, key=lambda d: (d[0], d[1] or 0)):
+    rows = {(r["doc_id"] is None, r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()}
+    for _, doc_id, data in sorted(rows, key=lambda d: (d[0], d[1] or 0)):
         gone = bytearray(len(data))
         for s in range(len(data) - 99):
             if data[s : s + 100] in seen:
                 gone[s : s + 100] = b"\x01" * 100
             seen.add(data[s : s + 100])
         expected[doc_id] = (sum(gone), len(re.findall(b"\x01+", gone)), hashlib.sha256(bytes(c for c, g in zip(data, gone) if not g)).hexdigest())
-    for r in repeated_bytes(odd_docs).collect():
+    for r in repeated_bytes(docs, **options).collect():
         assert (r["n_removed"], r["n_spans"], r["kept_sha256"]) == expected[r["doc_id"]]
 
 
+def test_strings_seen_earlier_are_cut_byte_by_byte(odd_docs):
+    check_cuts(odd_docs)
+
+
+def test_a_passage_in_most_documents_is_sorted_in_slices(spark):
+    rng = np.random.default_rng(8)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line, endings = letters(160), [letters(70) for _ in range(3)]
+    texts = [letters(rng.integers(0, 90)) + line[rng.integers(0, 9) :] + endings[i % 3][: rng.integers(0, 70)] + letters(60) for i in range(90)]
+    check_cuts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), group_rows=4)
+
+
 def test_deep_shallow_sort_orders_strings_and_their_prefixes():
     rng = np.random.default_rng(3)
     rows = rng.integers(97, 99, (300, 40)).astype(np.uint8)
