@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from quartier.functions.cleaning import clean_price, is_missing, zero_fill
 from quartier.operators import reports, snapshots
+from quartier.operators.changes import KEYS, change_feed
 from quartier.operators.features import prepare_features
 from quartier.operators.incremental import VersionedTable, fingerprints
 from quartier.plans.context import SQL_CLEANED_ROWS, SQL_FEATURES, SQL_MARKET, MarketJob
 from quartier.session import output_root, table_root
 from quartier.sources.folders import published
-from quartier.sources.tables import load_segment_runs, read_listings, run_for
+from quartier.sources.tables import LISTING_COLUMNS, load_segment_runs, read_listings, run_for
 
 # Room types the segmentation recognises, matched exactly.
 KNOWN_ROOM_TYPES = ("Entire home/apt", "Private room", "Shared room", "Hotel room")
@@ -40,6 +41,16 @@ def snapshot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(found, f"{output_root(spark)}/snapshot", partition_by=("scrape_id",))
 
 
+def listing_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each scrape added, removed or changed: (from_scrape, to_scrape, id, change, changed_columns).
+
+    The feed is published with the new values under ``out_dir``, by default below the session's output
+    root, for ``quartier.operators.changes.apply_changes`` to bring other tables up to date.
+    """
+    feed = change_feed(snapshots.snapshot_listings(read_listings(spark, tables_dir)))
+    return published(feed, f"{out_dir or output_root(spark)}/listing_changes", partition_by=("to_scrape",)).drop("values")
+
+
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's latest state with its first scrape and number of scrapes seen.
 
@@ -205,6 +216,21 @@ SELECT * EXCLUDE (_rn) FROM (
 ) WHERE _rn = 1
 """
 
+_COMPARED = sorted(c for c in LISTING_COLUMNS if c not in KEYS)
+LISTING_CHANGE_FEED_SQL = "WITH snaps AS MATERIALIZED (" + SNAPSHOT_LISTINGS_SQL + """),
+pairs AS (SELECT * FROM (SELECT scrape_id AS f, lead(scrape_id) OVER (ORDER BY scrape_id) AS t FROM (SELECT DISTINCT scrape_id FROM snaps)) WHERE t IS NOT NULL),
+old AS (SELECT * FROM snaps JOIN pairs ON scrape_id = f),
+new AS (SELECT * FROM snaps JOIN pairs ON scrape_id = t),
+compared AS (
+  SELECT coalesce(o.f, n.f) AS from_scrape, coalesce(o.t, n.t) AS to_scrape, coalesce(o.id, n.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN o.id IS NULL OR n.id IS NULL THEN [] ELSE list_filter([""" + ", ".join(
+    f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED) + """], lambda c: c IS NOT NULL) END AS changed_columns
+  FROM old o FULL JOIN new n ON o.id = n.id AND o.t = n.t
+)
+SELECT * FROM compared WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
 CURRENT_LISTINGS_SQL = """
 SELECT * EXCLUDE (_rn, _first, _seen), _first AS first_scrape_id, CAST(_seen AS INTEGER) AS scrapes_seen FROM (
   SELECT *,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quartier.operators import reports, silhouette as sil
 from quartier.operators.kmeans import assign_to_centres, centre_members, mllib_fits, mllib_kmeans
+from quartier.operators.projection import along, main_directions
 from quartier.plans.context import MarketJob
 from quartier.session import output_root
 from quartier.sources.folders import publish
@@ -213,3 +214,19 @@ def write_point_layers(spark: SparkSession, tables_dir: str, out_dir: str | None
     labelled = job.prepared.df.join(job.main_labels.labels.select("id", "cluster"), "id")
     written = write_layers(labelled, out_dir)
     return spark.createDataFrame(sorted(written.items()), "layer string, rows bigint")
+
+
+def segment_projection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every market listing as a point (id, cluster, x, y) on the plane that keeps most of the scaled features' variance.
+
+    Both directions are published by feature name, with the share of the variance that each keeps, under
+    ``out_dir``, by default below the session's output root.
+    """
+    job = MarketJob(spark, tables_dir)
+    (x, y), shares = main_directions(job.prepared.df, "scaled_features")
+    weights = [(name, s, feature, float(direction[s]), float(share))
+               for name, direction, share in zip("xy", (x, y), shares) for s, feature in enumerate(job.run.features)]
+    publish(spark.createDataFrame(weights, "direction string, slot int, feature string, weight double, variance_share double"),
+            f"{out_dir or output_root(spark)}/projection_directions")
+    points = job.prepared.df.select("id", along("scaled_features", x).alias("x"), along("scaled_features", y).alias("y"))
+    return points.join(job.main_labels.labels.select("id", "cluster"), "id").select("id", "cluster", "x", "y")
