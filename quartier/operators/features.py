@@ -94,6 +94,16 @@ def feature_stats(df: DataFrame, vec: str, dims: int, group_cols: Sequence[str]
     return df.agg(*aggs)
 
 
+def fit_scaler(df: DataFrame, vec: str, dims: int) -> tuple[list[float], list[float], int]:
+    """Mean and standard deviation of each slot (0 where undefined), and the number of rows."""
+    row = feature_stats(df, vec, dims).first()
+    means = [row[f"mean_{s}"] for s in range(dims)]
+    stds = [row[f"std_{s}"] for s in range(dims)]
+    means = [0.0 if m is None else float(m) for m in means]
+    stds = [0.0 if (v is None or v != v) else float(v) for v in stds]
+    return means, stds, int(row["rows"])
+
+
 def scale_expression(vec: str, means: Sequence, stds: Sequence) -> Column:
     """``(x - mean) / std`` per slot; 0 where std is 0 or undefined.
 
@@ -153,13 +163,9 @@ def prepare_features(market: DataFrame, features: Sequence[str], as_of: dt.date
     assembled = assemble(market, features, as_of, keep)
     if persist:
         assembled = materialize(assembled)
-    row = feature_stats(assembled, "features", len(features)).first()
-    means = [row[f"mean_{s}"] for s in range(len(features))]
-    stds = [row[f"std_{s}"] for s in range(len(features))]
-    means = [0.0 if m is None else float(m) for m in means]
-    stds = [0.0 if (v is None or v != v) else float(v) for v in stds]
+    means, stds, rows = fit_scaler(assembled, "features", len(features))
     prepared = assembled.withColumn("scaled_features", scale_expression("features", means, stds))
-    return PreparedFeatures(prepared, features, means, stds, int(row["rows"]))
+    return PreparedFeatures(prepared, features, means, stds, rows)
 
 
 def scaler_stats_frame(prepared: PreparedFeatures) -> DataFrame:

@@ -96,7 +96,7 @@ def _sql_fill(expr: str) -> str:
     return f"coalesce(CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN NULL ELSE CAST({expr} AS DOUBLE) END, 0.0)"
 
 
-def _sql_feature(name: str) -> str:
+def sql_feature(name: str) -> str:
     return {"price": "price_clean", "license": "CAST(license_flag AS DOUBLE)",
             "host_since_days": "CAST(hsd AS DOUBLE)"}.get(name, name)
 
@@ -126,7 +126,7 @@ cleaned AS (
 )"""
 
 # The zero-filled feature vector of a cleaned row.
-SQL_FEATURE_VALUES = ", ".join(_sql_fill(_sql_feature(f)) for f in LISTING_FEATURES)
+SQL_FEATURE_VALUES = ", ".join(_sql_fill(sql_feature(f)) for f in LISTING_FEATURES)
 
 SQL_MARKET = """
 market AS (
@@ -136,6 +136,16 @@ market AS (
   ) WHERE _rn = 1
 )"""
 
+# Standardises ``long_raw`` (id, slot, v) to ``long_scaled``.
+SQL_SCALED = """
+slot_stats AS (
+  SELECT slot, avg(v) AS mean, coalesce(stddev_samp(v), 0.0) AS std FROM long_raw GROUP BY slot
+),
+long_scaled AS (
+  SELECT l.id, l.slot, CASE WHEN s.std = 0 THEN 0.0 ELSE (l.v - s.mean) / s.std END AS v
+  FROM long_raw l JOIN slot_stats s USING (slot)
+)"""
+
 SQL_FEATURES = SQL_MARKET + "," + SQL_CLEANED_ROWS.format(source="market") + """,
 feats AS (
   SELECT id, room_type, host_id, neighbourhood,
@@ -150,14 +160,7 @@ feats AS (
 ),
 long_raw AS (
   SELECT id, r.i - 1 AS slot, features[r.i] AS v FROM feats, range(1, """ + str(len(LISTING_FEATURES) + 1) + """) r(i)
-),
-slot_stats AS (
-  SELECT slot, avg(v) AS mean, coalesce(stddev_samp(v), 0.0) AS std FROM long_raw GROUP BY slot
-),
-long_scaled AS (
-  SELECT l.id, l.slot, CASE WHEN s.std = 0 THEN 0.0 ELSE (l.v - s.mean) / s.std END AS v
-  FROM long_raw l JOIN slot_stats s USING (slot)
-)"""
+),""" + SQL_SCALED
 
 
 def sql_reproducible_kmeans(k: int, long_table: str, updates: int = REPRODUCIBLE_UPDATES,
