@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.session import broadcast_if_small
@@ -26,18 +26,17 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     seen = snapshots.select("id", "scrape_id", row.alias("now")).select(
         "*", F.lag("now").over(own).alias("last"), F.lead("scrape_id").over(own).alias("next_seen")).join(broadcast_if_small(scrapes), "scrape_id")
 
-    def event(change: Column, start: str, end: str, columns: Column, new: Column) -> Column:
-        return F.struct(F.col(start).alias("from_scrape"), F.col(end).alias("to_scrape"), change.alias("change"), columns.alias("changed_columns"), new.alias("values"))
-
-    differ = F.array_compact(F.array(*[F.when(~F.col("now")[c].eqNullSafe(F.col("last")[c]), F.lit(c)) for c in values]))
     stayed = F.coalesce(F.col("last")["scrape_id"] == F.col("before"), F.lit(False))
-    none = F.array().cast("array<string>")
-    came = event(F.when(stayed, F.lit("changed")).otherwise(F.lit("added")), "before", "scrape_id", F.when(stayed, differ).otherwise(none), F.col("now"))
-    left = event(F.lit("removed"), "scrape_id", "after", none, F.lit(None).cast(snapshots.select(row.alias("now")).schema["now"].dataType))
-    gone = F.col("after").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("after"))
-    events = F.array_compact(F.array(F.when(F.col("before").isNotNull() & (~stayed | (F.size(differ) > 0)), came), F.when(gone, left)))
-    return seen.select("id", F.explode(events).alias("event")).select(
-        "event.from_scrape", "event.to_scrape", "id", "event.change", "event.changed_columns", "event.values")
+    came = F.when(F.col("before").isNotNull(), F.when(stayed, F.lit("changed")).otherwise(F.lit("added")))
+    left = F.when(F.col("after").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("after")), F.lit("removed"))
+    found = seen.select("id", "scrape_id", "before", "after", "now", "last", F.explode(F.array_compact(F.array(came, left))).alias("change"))
+    removed = F.col("change") == "removed"
+    differ = F.array_compact(F.array(*[F.when(~F.col("now")[c].eqNullSafe(F.col("last")[c]), F.lit(c)) for c in values]))
+    return found.select(
+        F.when(removed, F.col("scrape_id")).otherwise(F.col("before")).alias("from_scrape"),
+        F.when(removed, F.col("after")).otherwise(F.col("scrape_id")).alias("to_scrape"), "id", "change",
+        F.when(F.col("change") == "changed", differ).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.when(~removed, F.col("now")).alias("values")).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
 
 
 def apply_changes(table: DataFrame, feed: DataFrame) -> DataFrame:
