@@ -3,7 +3,8 @@
 A delivery is one row of a files table: ``file_id``, ``path``,
 ``received_at`` and the whole file text in ``body``. Files are spread over
 tasks; each task tokenises the files it holds with a small strict tokenizer
-(below), and all typing and validation of the resulting text fields happens
+(below) and passes their records on in pieces, so a file of any size takes little
+more memory than its text. All typing and validation of the resulting text fields happens
 in Spark expressions.
 
 CSV rules: the first line is the header; ``,`` separates fields; ``"``
@@ -16,9 +17,11 @@ breaks the rules as a whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,10 +47,13 @@ REQUIRED_COLUMNS = (
     "license", *DOUBLE_COLUMNS, *INT_COLUMNS,
 )
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff".encode()
 
-_QUOTED = re.compile(r'"((?:[^"]|"")*)"', re.S)
-_UNQUOTED = re.compile(r'[^",\r\n]*(?:\r(?!\n)[^",\r\n]*)*')
+# Records that a task passes on at a time.
+RECORDS_PER_PIECE = 2_000
+
+_QUOTED = re.compile(rb'"([^"]*(?:""[^"]*)*)"')
+_UNQUOTED = re.compile(rb'[^",\r\n]*(?:\r(?!\n)[^",\r\n]*)*')
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
@@ -55,45 +61,52 @@ class CsvError(ValueError):
     """The body breaks the quoting rules."""
 
 
-def tokenize(body: str) -> list[list[str]]:
-    """Split a CSV text into records of field strings (header included).
+def _characters(text: memoryview) -> int:
+    return int(np.count_nonzero(np.frombuffer(text, dtype=np.uint8) & 0xC0 != 0x80))
+
+
+def split_records(body: bytes | memoryview) -> Iterator[list[str]]:
+    """The records of a CSV text in UTF-8, header included, one after the other.
 
-    Raises :class:`CsvError` when the text ends inside quotes or a quote
-    appears where a field cannot have one.
+    Raises :class:`CsvError` on reaching a place where the text ends inside quotes
+    or has a quote where a field cannot have one.
     """
-    if body.startswith(BYTE_ORDER_MARK):
-        body = body[1:]
-    records: list[list[str]] = []
+    body = memoryview(body).cast("B")
+    if body[:3] == BYTE_ORDER_MARK:
+        body = body[3:]
     fields: list[str] = []
     pos, end = 0, len(body)
-    if end == 0:
-        return records
-    while True:
-        if pos < end and body[pos] == '"':
+    while pos < end or fields:
+        if pos < end and body[pos] == ord('"'):
             m = _QUOTED.match(body, pos)
             if m is None:
                 raise CsvError("file ends inside a quoted field")
-            fields.append(m.group(1).replace('""', '"'))
-            pos = m.end()
+            fields.append(str(m.group(1), "utf-8").replace('""', '"'))
         else:
             m = _UNQUOTED.match(body, pos)
-            fields.append(m.group(0))
-            pos = m.end()
-        if pos >= end:
-            records.append(fields)
-            return records
-        ch = body[pos]
-        if ch == ",":
+            fields.append(str(m.group(0), "utf-8"))
+        pos = m.end()
+        after = bytes(body[pos:pos + 2])
+        if after.startswith(b","):
             pos += 1
             continue
-        if ch == "\n" or body.startswith("\r\n", pos):
-            pos += 1 if ch == "\n" else 2
-            records.append(fields)
-            fields = []
-            if pos >= end:
-                return records
-            continue
-        raise CsvError(f"quote where a field cannot have one at offset {pos}")
+        if after and not after.startswith(b"\n") and after != b"\r\n":
+            raise CsvError(f"quote where a field cannot have one at offset {_characters(body[:pos])}")
+        pos += 1 if after.startswith(b"\n") else len(after)
+        yield fields
+        fields = []
+
+
+def tokenize(body: str) -> list[list[str]]:
+    """Split a CSV text into records of field strings (header included); see :func:`split_records`."""
+    return list(split_records(body.encode()))
+
+
+def _bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    """File ids and texts in UTF-8, which are not copied."""
+    for batch in batches:
+        for file_id, body in zip(batch.column("file_id"), batch.column("body")):
+            yield file_id.as_py(), memoryview(body.as_buffer() or b"")
 
 
 def _none_if_empty(value: str) -> str | None:
@@ -130,15 +143,23 @@ def read_csv(spark, paths, schema=None, required: Sequence[str] = ()) -> DataFra
 SCAN_SCHEMA = "file_id long, record_no int, header array<string>, fields array<string>"
 
 
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for file_id, body in zip(pdf["file_id"], pdf["body"]):
-            try:
-                header, *records = tokenize(body or "") or [[]]
-            except CsvError:
-                continue
-            yield pd.DataFrame({
-                "file_id": file_id, "record_no": range(1, len(records) + 1), "header": [header] * len(records), "fields": records})
+_TEXTS = pa.list_(pa.string())
+_SCANNED = pa.schema([("file_id", pa.int64()), ("record_no", pa.int32()), ("header", _TEXTS), ("fields", _TEXTS)])
+
+
+def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_id, body in _bodies(batches):
+        try:
+            for _ in split_records(body):  # a broken file yields no rows, so all of it is checked first
+                pass
+        except CsvError:
+            continue
+        records = split_records(body)
+        header = next(records, [])
+        for piece in batched(enumerate(records, start=1), RECORDS_PER_PIECE):
+            numbers, fields = zip(*piece)
+            n = len(piece)
+            yield pa.record_batch([[file_id] * n, numbers, [header] * n, fields], schema=_SCANNED)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -148,7 +169,7 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def csv_scan(files: DataFrame) -> DataFrame:
     """Every record of every delivery as named text fields, without validation."""
-    records = spread_files(files.select("file_id", "body")).mapInPandas(_scan_batches, SCAN_SCHEMA)
+    records = spread_files(files.select("file_id", "body")).mapInArrow(_scan_batches, SCAN_SCHEMA)
     value = F.get("fields", F.col("field_no") - 1)
     return records.select("*", F.posexplode("header").alias("at", "column")).withColumn("field_no", F.col("at") + 1).select(
         "file_id", "record_no", "field_no", "column", F.when(value != "", value).alias("value"))
@@ -163,37 +184,38 @@ ALIGNED_SCHEMA = (
 )
 
 
+_ALIGNED = pa.schema([
+    ("file_id", pa.int64()), ("record_no", pa.int32()), ("fields", _TEXTS), ("field_count", pa.int32()),
+    ("header_count", pa.int32()), ("file_error", pa.string())])
+
+
 def _align_batches(required: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for file_id, body in zip(pdf["file_id"], pdf["body"]):
-                rows = {"file_id": [], "record_no": [], "fields": [], "field_count": [],
-                        "header_count": [], "file_error": []}
-                try:
-                    records = tokenize(body or "")
-                    header = records[0] if records else []
-                    missing = [c for c in required if c not in header]
-                    error = ("missing required columns: " + ", ".join(missing)) if missing else None
-                except CsvError as exc:
-                    records, header, error = [], [], f"unreadable CSV: {exc}"
-                rows["file_id"].append(file_id)
-                rows["record_no"].append(0)
-                rows["fields"].append(None)
-                rows["field_count"].append(len(header))
-                rows["header_count"].append(len(header))
-                rows["file_error"].append(error)
-                if error is None:
-                    index = [header.index(c) for c in required]
-                    for record_no, record in enumerate(records[1:], start=1):
-                        rows["file_id"].append(file_id)
-                        rows["record_no"].append(record_no)
-                        rows["fields"].append(
-                            [_none_if_empty(record[i]) if i < len(record) else None for i in index]
-                        )
-                        rows["field_count"].append(len(record))
-                        rows["header_count"].append(len(header))
-                        rows["file_error"].append(None)
-                yield pd.DataFrame(rows)
+    def aligned(file_id: int, body: memoryview) -> Iterator[tuple]:
+        """A row for the file as a whole, then one for each record unless the file is rejected."""
+        header, error = [], None
+        try:
+            records = split_records(body)
+            header = next(records, [])
+            for _ in records:  # a file is judged as a whole before its first record is passed on
+                pass
+            missing = [c for c in required if c not in header]
+            if missing:
+                error = "missing required columns: " + ", ".join(missing)
+        except CsvError as exc:
+            header, error = [], f"unreadable CSV: {exc}"
+        yield file_id, 0, None, len(header), len(header), error
+        if error is None:
+            index = [header.index(c) for c in required]
+            records = split_records(body)
+            next(records)
+            for record_no, record in enumerate(records, start=1):
+                fields = [_none_if_empty(record[i]) if i < len(record) else None for i in index]
+                yield file_id, record_no, fields, len(record), len(header), None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(aligned(file_id, body) for file_id, body in _bodies(batches))
+        for piece in batched(rows, RECORDS_PER_PIECE):
+            yield pa.record_batch(list(zip(*piece)), schema=_ALIGNED)
 
     return run
 
@@ -257,7 +279,7 @@ class IngestResult:
     """Accepted rows and both quarantines of one ingest over a set of deliveries."""
 
     def __init__(self, files: DataFrame, persist: bool = False):
-        parsed = spread_files(files.select("file_id", "path", "body")).mapInPandas(
+        parsed = spread_files(files.select("file_id", "path", "body")).mapInArrow(
             _align_batches(REQUIRED_COLUMNS), ALIGNED_SCHEMA
         )
         if persist:

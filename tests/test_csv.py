@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from quartier.sources import csv_files
@@ -115,3 +116,16 @@ def test_restartable_batch_ingest_commits_each_file_once(spark):
     run_ingest(spark, again, out)
     accepted = sorted((r["file_id"], r["record_no"], r["id"]) for r in read_committed(spark, out, "accepted").collect())
     assert accepted == [(20, 1, 1), (20, 2, 2), (21, 1, 3), (23, 1, 4)]
+
+
+def test_a_long_file_is_passed_on_in_pieces_and_a_broken_one_not_at_all(monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 3)
+    whole = "﻿a,b\n" + "".join(f'{i},"é ""{i}"""\n' for i in range(7))
+    batch = pa.record_batch({"file_id": [1, 2, 3], "body": [whole, whole + '"open', None]})
+    pieces = list(csv_files._scan_batches(iter([batch])))
+    assert [len(p) for p in pieces] == [3, 3, 1]
+    assert [r for p in pieces for r in p.to_pylist()] == [
+        {"file_id": 1, "record_no": i + 1, "header": ["a", "b"], "fields": [str(i), f'é "{i}"']} for i in range(7)]
+    rows = [r for p in csv_files._align_batches(["b"])(iter([batch])) for r in p.to_pylist()]
+    assert [(r["file_id"], r["record_no"]) for r in rows] == [(1, i) for i in range(8)] + [(2, 0), (3, 0)]
+    assert rows[8]["file_error"] == "unreadable CSV: file ends inside a quoted field"
