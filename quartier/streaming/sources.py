@@ -37,9 +37,9 @@ def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return parquet_stream(spark, folder, LISTINGS_SCHEMA, max_files_per_trigger)
 
 
-def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV deliveries arriving as Parquet files, one delivery per trigger."""
-    return parquet_stream(spark, folder, DELIVERIES_SCHEMA, 1)
+def delivery_stream(spark: SparkSession, folder: str, deliveries_per_trigger: int = 200) -> DataFrame:
+    """CSV deliveries arriving as Parquet files, one delivery per file."""
+    return parquet_stream(spark, folder, DELIVERIES_SCHEMA, deliveries_per_trigger)
 
 
 def drain(query: StreamingQuery) -> None:

@@ -17,7 +17,7 @@ from quartier.plans.context import fit_market_model
 from quartier.plans.segments import label_with_model
 from quartier.sources.tables import read_listings
 from quartier.streaming import deliveries, listings as streams
-from quartier.streaming.sources import delivery_stream, drain, listing_stream
+from quartier.streaming.sources import DELIVERIES_SCHEMA, delivery_stream, drain, listing_stream
 
 
 def arrivals(spark, df, chunks=4):
@@ -154,3 +154,15 @@ def test_fitted_centres_keep_their_weight_when_rows_arrive(spark, small_tables,
         rows = streams.latest_centres(spark, f"{out}/centres-{weight}").collect()
         moved[weight] = max(abs(a - b) for r in rows for a, b in zip(r.centre, model.centres[r.cluster]))
     assert moved[10**9] < 1e-3 < moved[0]
+
+
+def test_deliveries_arriving_together_keep_the_first_of_equal_ones(spark):
+    # The bodies are made up for the test: unreadable files, told apart by their reason.
+    at = dt.datetime(2026, 6, 1)
+    rows = [(2, "a.csv", at, "x\n1\n"), (1, "a.csv", at, "x\n1\n"), (3, "a.csv", at, "y\n"), (4, "a.csv", at, "x\n1\n"), (5, "b.csv", at, "x\n")]
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    for i, some in enumerate((rows[:3], rows[3:])):
+        spark.createDataFrame(some, DELIVERIES_SCHEMA).repartition(3).write.mode("append").parquet(f"{root}/landing")
+        drain(deliveries.start_ingest(delivery_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt"))
+        assert len(glob.glob(f"{root}/out/accepted/step=*")) == i + 1
+    assert sorted(r["file_id"] for r in deliveries.read_output(spark, f"{root}/out", "rejected_files").collect()) == [1, 3, 5]
