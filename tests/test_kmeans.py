@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quartier.operators import kmeans
 from quartier.operators.kmeans import (
     assign_to_centres, grouped_kmeans, mllib_kmeans, multi_kmeans, reproducible_kmeans, round6,
 )
@@ -126,3 +128,14 @@ def test_each_scrape_fit_equals_a_fit_on_that_scrape_alone(spark, small_tables):
             for r in per_scrape.filter(F.col("scrape_id") == scrape_id).collect()
         }
         assert got == want
+
+
+def test_one_reading_of_a_row_serves_every_fit_of_its_group():
+    rows = pd.DataFrame({"_g": [0, 0, 3], "_id": [1, 2, 3], "_v": [[1.0], [9.0], [4.0]]})
+    model, fits = {5: [[0.0], [8.0]], 6: [[5.0]], 3: [[4.0]]}, {0: [5, 6]}
+    (sums,) = kmeans._member_sums(model, 1, fits)(iter([rows]))
+    assert {(g, j): (n, int(total[0]) // kmeans.UNITS) for g, j, n, total in sums.itertuples(index=False)} == {
+        (5, 0): (1, 1), (5, 1): (1, 9), (6, 0): (2, 10), (3, 0): (1, 4)}
+    labels = pd.concat(kmeans._labeller(model, 1, fits)(iter([rows])))
+    assert sorted(zip(labels["_g"], labels["_id"], labels["cluster"], labels["distance"])) == [
+        (3, 3, 0, 0.0), (5, 1, 0, 1.0), (5, 2, 1, 1.0), (6, 1, 0, 4.0), (6, 2, 0, 4.0)]
