@@ -2,6 +2,8 @@
 
 Two descriptions can only share most of their words if they share one of the first few in
 any fixed order, so candidates meet on such a word and a grid cell, never on a cell alone.
+Rare words come first in that order. Each advert carries a sketch of its words along, which
+rules out nearly all pairs where they meet: only the others are stored and compared in full.
 The adverts of a small cell are first compared with one of them. What that joins is
 known to belong together, and the full comparison leaves it out: many units of one building
 under nearly one text don't turn into all their pairs.
@@ -18,6 +20,11 @@ from quartier.operators.components import connected_components
 from quartier.operators.nearby import EARTH_RADIUS, bad_coordinates
 from quartier.session import materialize
 
+#: So many of the most frequent words are put last, in order of their frequency.
+COMMON_WORDS = 200
+#: The 64-bit numbers that make up the sketch of an advert's words.
+SKETCH = ["s0", "s1", "s2", "s3"]
+
 
 def distinct_words(text: str) -> Column:
     """The distinct runs of letters and digits in lower case, long words first, as these are rarer."""
@@ -26,6 +33,26 @@ def distinct_words(text: str) -> Column:
     return F.transform(F.array_sort(F.transform(words, lambda w: F.struct(-F.length(w), w.alias("word")))), lambda s: s["word"])
 
 
+def _rare_first(adverts: DataFrame) -> Column:
+    """The words of an advert in one order for all adverts, in which the common ones come last."""
+    counts = adverts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    common = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    listed = F.array(*[F.lit(word) for word in reversed(common)]).cast("array<string>")
+    return F.concat(F.array_except("words", listed), F.array_intersect(listed, "words"))
+
+
+def _sketch() -> list[Column]:
+    """A bit for every word, some sharing one: sketches differ in no more bits than their adverts do in words."""
+    bits = "aggregate(words, 0L, (s, w) -> s | if(pmod(xxhash64(w), {}) = {}, shiftleft(1L, pmod(hash(w), 64)), 0L))"
+    return [F.expr(bits.format(len(SKETCH), i)).alias(name) for i, name in enumerate(SKETCH)]
+
+
+def _may_match(a: Column, b: Column, share: float) -> Column:
+    """Whether two adverts (``n`` words and their sketch) can have the ``share`` of their distinct words in common."""
+    differ = sum(F.bit_count(a[name].bitwiseXOR(b[name])) for name in SKETCH)
+    return differ <= (a["n"] + b["n"]) * F.lit((1 - share) / (1 + share)) + 1e-9
+
+
 def metres_between(a: str, b: str) -> Column:
     """Great-circle distance of two columns that hold ``latitude`` and ``longitude`` in degrees."""
     lat, lats = F.radians(F.col(a)["latitude"]), F.radians(F.col(b)["latitude"])
@@ -50,10 +77,10 @@ def relisted_properties(rows: DataFrame, radius: float = 150.0, share: float = 0
     place = F.struct(*[F.col(c).cast("double").alias(c) for c in ("latitude", "longitude")])
     told = materialize(rows.where(~bad_coordinates()).select("id", place.alias("place"), distinct_words("description").alias("words")).where(F.size("words") > 0))
     # Equal adverts at one position are one node, however many there are.
-    adverts = materialize(told.groupBy("place", "words").agg(F.min("id").alias("node")))
+    adverts = materialize(told.groupBy("place", "words").agg(F.min("id").alias("node")).select("*", *_sketch()))
     n = F.size("words")
-    telling = F.slice("words", 1, n - F.ceil(n * F.lit(share) - 1e-9).cast("int") + 1)
-    keyed = materialize(adverts.select("node", "place", n.alias("n"), F.explode(telling).alias("word")))
+    telling = F.slice(_rare_first(adverts), 1, n - F.ceil(n * F.lit(share) - 1e-9).cast("int") + 1)
+    keyed = materialize(adverts.select("node", "place", n.alias("n"), *SKETCH, F.explode(telling).alias("word")))
 
     def alike(pairs: DataFrame) -> DataFrame:
         text = lambda side: adverts.select(F.col("node").alias(side), F.col("words").alias(f"{side}_words"))
@@ -62,23 +89,22 @@ def relisted_properties(rows: DataFrame, radius: float = 150.0, share: float = 0
         return pairs.distinct().join(text("a"), "a").join(text("b"), "b").where(both / either >= share).select("a", "b")
 
     reach = 2 * math.sin(radius / (2 * EARTH_RADIUS))
-    close = keyed.select("node", F.xxhash64("word", *_cube(reach / math.sqrt(3))).alias("at"), "place")
-    first = close.groupBy("at").agg(F.min(F.struct("node", "place")).alias("first"))
-    met = close.join(first, "at").where(F.col("node") != F.col("first")["node"]).withColumn("other", F.col("first")["place"])
-    links = materialize(alike(met.where(metres_between("place", "other") <= radius).select(F.col("node").alias("a"), F.col("first")["node"].alias("b"))))
+    x, y = F.col("x"), F.col("y")
+    close = keyed.select(F.xxhash64("word", *_cube(reach / math.sqrt(3))).alias("at"), F.struct("node", "n", *SKETCH, "place.*").alias("x"))
+    met = close.join(close.groupBy("at").agg(F.min("x").alias("y")), "at").where(
+        (x["node"] != y["node"]) & _may_match(x, y, share) & (metres_between("x", "y") <= radius))
+    links = materialize(alike(met.select(x["node"].alias("a"), y["node"].alias("b"))))
     known = connected_components(links)
 
     grouped = materialize(keyed.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
     side = 4 * reach
-    own = grouped.select(F.xxhash64("word", *_cube(side)).alias("at"), F.struct("node", "component", "n", "place.*").alias("x"))
+    own = grouped.select(F.xxhash64("word", *_cube(side)).alias("at"), F.struct("node", "component", "n", *SKETCH, "place.*").alias("x"))
     touched = grouped
     for name, low, high in zip("ijk", _cube(side, -1.01 * reach), _cube(side, 1.01 * reach)):
         touched = touched.withColumn(name, F.explode(F.sequence(low, high)))
-    touched = touched.select(F.xxhash64("word", "i", "j", "k").alias("at"), F.struct("node", "component", "n", "place.*").alias("y"))
-    x, y = F.col("x"), F.col("y")
+    touched = touched.select(F.xxhash64("word", "i", "j", "k").alias("at"), F.struct("node", "component", "n", *SKETCH, "place.*").alias("y"))
     met = own.join(touched, "at").where(
-        (x["node"] < y["node"]) & (x["component"] != y["component"])
-        & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * share - 1e-9) & (metres_between("x", "y") <= radius))
+        (x["node"] < y["node"]) & (x["component"] != y["component"]) & _may_match(x, y, share) & (metres_between("x", "y") <= radius))
     joined = connected_components(links.union(alike(met.select(x["node"].alias("a"), y["node"].alias("b")))))
 
     named = adverts.join(joined, "node", "left").select("place", "words", F.coalesce("component", "node").alias("property_id"))

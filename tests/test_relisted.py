@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from quartier.operators.nearby import great_circle
-from quartier.operators.relisted import relisted_properties
+from quartier.operators.relisted import _may_match, _sketch, relisted_properties
 
 SCHEMA = "id long, latitude double, longitude double, description string"
 
@@ -50,3 +52,15 @@ def test_only_the_words_and_the_place_count(spark):
     ]
     assert grouped(spark, rows) == {i: (5, 2) if i in (5, 9) else (i, 1) for i in range(1, 10)}
     assert grouped(spark, []) == {}
+
+
+def test_sketches_rule_out_unlike_adverts_and_never_a_match(spark):
+    rng = np.random.default_rng(5)
+    texts = [[f"word{w}" for w in rng.choice(300, 40, replace=False)] for _ in range(60)]
+    texts += [text[:36] + [f"own{i}x{k}" for k in range(4)] for i, text in enumerate(texts)]
+    adverts = spark.createDataFrame(list(enumerate(texts)), "id long, words array<string>").select("id", F.size("words").alias("n"), *_sketch())
+    side = lambda name: adverts.select(F.struct("*").alias(name))
+    left = side("x").join(side("y"), F.expr("x.id < y.id")).where(_may_match(F.col("x"), F.col("y"), 0.8)).select("x.id", "y.id").collect()
+    alike = {(i, j) for j, b in enumerate(texts) for i, a in enumerate(texts[:j]) if len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))}
+    assert len(alike) == 60
+    assert alike <= {tuple(pair) for pair in left} and len(left) < 70
