@@ -66,6 +66,15 @@ def test_run_summaries_agree_with_single_scores(spark, small_tables, job):
     assert best["best_silhouette"] == pytest.approx(max(r["mean_silhouette"] for r in elbow), abs=1e-12)
 
 
+def test_runs_of_one_k_and_space_are_fitted_once(spark, small_tables, job, monkeypatch):
+    fitted, fit = [], evaluation.multi_kmeans
+    monkeypatch.setattr(evaluation, "multi_kmeans", lambda df, vec, ks, updates: fitted.extend(ks) or fit(df, vec, ks, updates))
+    runs = [r for r in job.runs if (r.k, r.space) == (4, "scaled")]
+    found = evaluation._summaries(job, runs)
+    assert len(runs) > 1 and fitted == [runs[0].run_id]
+    assert [found[r.run_id]["mean"] for r in runs] == [found[runs[0].run_id]["mean"]] * len(runs)
+
+
 def test_approximate_aggregates_within_their_bounds(spark, data_root):
     tables = f"{data_root}/sf0.01"
     listings = read_listings(spark, tables)
