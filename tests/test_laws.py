@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartier.operators import silhouette as sil
-from quartier.plans import evaluation, features, market, mllib_runs
+from quartier.plans import context, evaluation, features, market, mllib_runs
 from quartier.plans.context import MarketJob
+from quartier.sources.folders import read_latest
 from quartier.sources.tables import read_listings
 
 
@@ -75,6 +76,15 @@ def test_runs_of_one_k_and_space_are_fitted_once(spark, small_tables, job, monke
     assert [found[r.run_id]["mean"] for r in runs] == [found[runs[0].run_id]["mean"]] * len(runs)
 
 
+def test_dashboard_prepares_the_market_once(spark, small_tables, tmp_path, monkeypatch):
+    prepared, prepare = [], context.prepare_features
+    monkeypatch.setattr(context, "prepare_features", lambda *args: prepared.append(args) or prepare(*args))
+    mllib_runs.publish_listing_dashboard(spark, small_tables, str(tmp_path))
+    assert len(prepared) == 1
+    assert read_latest(spark, f"{tmp_path}/silhouette_by_k").count() == 2
+    assert read_latest(spark, f"{tmp_path}/elbow").count() == 9
+
+
 def test_approximate_aggregates_within_their_bounds(spark, data_root):
     tables = f"{data_root}/sf0.01"
     listings = read_listings(spark, tables)
