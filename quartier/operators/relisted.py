@@ -2,7 +2,7 @@
 
 Two descriptions can only share most of their words if they share one of the first few in
 any fixed order, so candidates meet on such a word and a grid cell, never on a cell alone.
-Rare words come first in that order. Each advert carries a sketch of its words along, which
+Of the shorter one, about half as many are enough. Rare words come first in that order. Each advert carries a sketch of its words along, which
 rules out nearly all pairs where they meet: only the others are stored and compared in full.
 The adverts of a small cell are first compared with one of them. What that joins is
 known to belong together, and the full comparison leaves it out: many units of one building
@@ -23,7 +23,7 @@ from quartier.session import materialize
 #: So many of the most frequent words are put last, in order of their frequency.
 COMMON_WORDS = 200
 #: The 64-bit numbers that make up the sketch of an advert's words.
-SKETCH = ["s0", "s1", "s2", "s3"]
+SKETCH = ["s0", "s1", "s2"]
 
 
 def distinct_words(text: str) -> Column:
@@ -41,9 +41,14 @@ def _rare_first(adverts: DataFrame) -> Column:
     return F.concat(F.array_except("words", listed), F.array_intersect(listed, "words"))
 
 
+def _telling(words: Column, n: Column, common: float) -> Column:
+    """The first of an advert's ``n`` words, so many that an advert with ``common`` of all ``n`` has one of them."""
+    return F.slice(words, 1, n - F.ceil(n * F.lit(common) - 1e-9).cast("int") + 1)
+
+
 def _sketch() -> list[Column]:
-    """A bit for every word, some sharing one: sketches differ in no more bits than their adverts do in words."""
-    bits = "aggregate(words, 0L, (s, w) -> s | if(pmod(xxhash64(w), {}) = {}, shiftleft(1L, pmod(hash(w), 64)), 0L))"
+    """Every word turns a bit over, some the same one: sketches differ in no more bits than their adverts do in words."""
+    bits = "aggregate(words, 0L, (s, w) -> s ^ if(pmod(xxhash64(w), {}) = {}, shiftleft(1L, pmod(hash(w), 64)), 0L))"
     return [F.expr(bits.format(len(SKETCH), i)).alias(name) for i, name in enumerate(SKETCH)]
 
 
@@ -75,39 +80,52 @@ def relisted_properties(rows: DataFrame, radius: float = 150.0, share: float = 0
     id, and ``listings`` counts its ids. A listing with bad coordinates or without words matches none.
     """
     place = F.struct(*[F.col(c).cast("double").alias(c) for c in ("latitude", "longitude")])
-    told = materialize(rows.where(~bad_coordinates()).select("id", place.alias("place"), distinct_words("description").alias("words")).where(F.size("words") > 0))
+    text = F.array_join(distinct_words("description"), " ")
+    told = materialize(rows.where(~bad_coordinates()).select("id", place.alias("place"), text.alias("text")).where("text <> ''"))
     # Equal adverts at one position are one node, however many there are.
-    adverts = materialize(told.groupBy("place", "words").agg(F.min("id").alias("node")).select("*", *_sketch()))
+    adverts = materialize(told.groupBy("place", "text").agg(F.min("id").alias("node")))
+    split = adverts.withColumn("words", F.split("text", " "))
     n = F.size("words")
-    telling = F.slice(_rare_first(adverts), 1, n - F.ceil(n * F.lit(share) - 1e-9).cast("int") + 1)
-    keyed = materialize(adverts.select("node", "place", n.alias("n"), *SKETCH, F.explode(telling).alias("word")))
+    telling = F.transform(_telling(_rare_first(split), n, share), lambda w: F.xxhash64(w))
+    marked = materialize(split.select("node", "place", n.alias("n"), *_sketch(), telling.alias("telling")))
 
     def alike(pairs: DataFrame) -> DataFrame:
-        text = lambda side: adverts.select(F.col("node").alias(side), F.col("words").alias(f"{side}_words"))
-        both = F.size(F.array_intersect("a_words", "b_words"))
-        either = F.size("a_words") + F.size("b_words") - both
-        return pairs.distinct().join(text("a"), "a").join(text("b"), "b").where(both / either >= share).select("a", "b")
+        # Stored first, so that Spark knows how many there are: of a few pairs, only their own texts are shuffled.
+        pairs = materialize(pairs.distinct())
+        texts = adverts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+        of = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
+        a_words, b_words = F.split("a_text", " "), F.split("b_text", " ")
+        both = F.size(F.array_intersect(a_words, b_words))
+        either = F.size(a_words) + F.size(b_words) - both
+        return pairs.join(of("a"), "a").join(of("b"), "b").where(both / either >= share).select("a", "b")
 
     reach = 2 * math.sin(radius / (2 * EARTH_RADIUS))
+    # Adverts that match share at least that part of the shorter one's words, so fewer of its words are enough.
+    fewer = _telling(F.col("telling"), F.col("n"), 2 * share / (1 + share))
     x, y = F.col("x"), F.col("y")
-    close = keyed.select(F.xxhash64("word", *_cube(reach / math.sqrt(3))).alias("at"), F.struct("node", "n", *SKETCH, "place.*").alias("x"))
-    met = close.join(close.groupBy("at").agg(F.min("x").alias("y")), "at").where(
-        (x["node"] != y["node"]) & _may_match(x, y, share) & (metres_between("x", "y") <= radius))
+    # No two adverts of such a cell are further apart than the radius.
+    small = _cube(0.999 * reach / math.sqrt(3))
+    close = marked.withColumn("word", F.explode(fewer)).select(F.xxhash64("word", *small).alias("at"), F.struct("node", "n", *SKETCH).alias("x"))
+    met = close.join(close.groupBy("at").agg(F.min("x").alias("y")), "at").where((x["node"] != y["node"]) & _may_match(x, y, share))
     links = materialize(alike(met.select(x["node"].alias("a"), y["node"].alias("b"))))
     known = connected_components(links)
 
-    grouped = materialize(keyed.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    grouped = materialize(marked.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
     side = 4 * reach
-    own = grouped.select(F.xxhash64("word", *_cube(side)).alias("at"), F.struct("node", "component", "n", *SKETCH, "place.*").alias("x"))
+    advert = F.struct("node", "component", "n", *SKETCH, "place.*")
+    own = grouped.withColumn("word", F.explode("telling")).select(F.xxhash64("word", *_cube(side)).alias("at"), advert.alias("x"))
     touched = grouped
     for name, low, high in zip("ijk", _cube(side, -1.01 * reach), _cube(side, 1.01 * reach)):
         touched = touched.withColumn(name, F.explode(F.sequence(low, high)))
-    touched = touched.select(F.xxhash64("word", "i", "j", "k").alias("at"), F.struct("node", "component", "n", *SKETCH, "place.*").alias("y"))
+    touched = touched.withColumn("word", F.explode(fewer)).select(F.xxhash64("word", "i", "j", "k").alias("at"), advert.alias("y"))
+    longer = (x["n"] > y["n"]) | ((x["n"] == y["n"]) & (x["node"] < y["node"]))
     met = own.join(touched, "at").where(
-        (x["node"] < y["node"]) & (x["component"] != y["component"]) & _may_match(x, y, share) & (metres_between("x", "y") <= radius))
+        longer & (x["component"] != y["component"]) & _may_match(x, y, share) & (metres_between("x", "y") <= radius))
     joined = connected_components(links.union(alike(met.select(x["node"].alias("a"), y["node"].alias("b")))))
 
-    named = adverts.join(joined, "node", "left").select("place", "words", F.coalesce("component", "node").alias("property_id"))
-    found = rows.select("id").join(told.join(named, ["place", "words"]).select("id", "property_id"), "id", "left")
+    # Digests stand for the texts here, which are many times as long.
+    digest = F.unhex(F.md5("text")).alias("digest")
+    named = adverts.select("node", "place", digest).join(joined, "node", "left").select("place", "digest", F.coalesce("component", "node").alias("property_id"))
+    found = rows.select("id").join(told.select("id", "place", digest).join(named, ["place", "digest"]).select("id", "property_id"), "id", "left")
     found = materialize(found.withColumn("property_id", F.coalesce("property_id", "id")))
     return found.join(found.groupBy("property_id").agg(F.count(F.lit(1)).alias("listings")), "property_id").select("id", "property_id", "listings")

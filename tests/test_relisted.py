@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quartier.operators.nearby import great_circle
-from quartier.operators.relisted import _may_match, _sketch, relisted_properties
+from quartier.operators.relisted import _may_match, _sketch, _telling, relisted_properties
 
 SCHEMA = "id long, latitude double, longitude double, description string"
 
@@ -18,16 +18,8 @@ def grouped(spark, rows):
     return {r["id"]: (r["property_id"], r["listings"]) for r in relisted_properties(spark.createDataFrame(rows, SCHEMA)).collect()}
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark):
-    rng = np.random.default_rng(2)
-    rows = []
-    for i in range(400):
-        lat, lon = [(48.2, 16.37), (0.0005, 179.9995), (89.9995, 10.0)][i % 3]
-        words = [f"{'word' * (k % 3)}{k}" for k in range(12)] + [f"text{i % 4}"] * 2
-        for at in rng.choice(12, rng.integers(0, 3), replace=False):
-            words[at] = f"own{rng.integers(40)}"
-        turned = lon + rng.normal(0, 0.002) * (200 if lat > 89 else 1)
-        rows.append((i, lat + rng.normal(0, 0.002) * (lat < 89), (turned + 180) % 360 - 180, " ".join(rng.permutation(words))))
+def by_every_pair(rows):
+    """The lowest row that each row is joined with, directly or through others."""
     root = list(range(len(rows)))
 
     def top(i):
@@ -39,11 +31,45 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
             if 5 * len(texts[i] & texts[j]) >= 4 * len(texts[i] | texts[j]) and great_circle(a[1], a[2], b[1], b[2]) <= 150:
                 low, high = sorted((top(i), top(j)))
                 root[high] = low
-    tops = [top(i) for i in range(len(rows))]
+    return [top(i) for i in range(len(rows))]
+
+
+def test_groups_match_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(400):
+        lat, lon = [(48.2, 16.37), (0.0005, 179.9995), (89.9995, 10.0)][i % 3]
+        words = [f"{'word' * (k % 3)}{k}" for k in range(12)] + [f"text{i % 4}"] * 2
+        for at in rng.choice(12, rng.integers(0, 3), replace=False):
+            words[at] = f"own{rng.integers(40)}"
+        turned = lon + rng.normal(0, 0.002) * (200 if lat > 89 else 1)
+        rows.append((i, lat + rng.normal(0, 0.002) * (lat < 89), (turned + 180) % 360 - 180, " ".join(rng.permutation(words))))
+    tops = by_every_pair(rows)
     assert 20 < len(set(tops)) < 390
     assert grouped(spark, rows) == {i: (t, tops.count(t)) for i, t in enumerate(tops)}
 
 
+def test_adverts_match_longer_and_shorter_ones(spark):
+    """Each text of a family has words that the others lack, at any place in the order of words, up to the limit of a match."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for family in range(60):
+        words = [f"f{family}{'x' * int(rng.integers(12))}{k}" for k in range(25)]
+        for kept in (20, 25, int(rng.integers(16, 25))):
+            rows.append((len(rows), 48.2 + rng.uniform(0, 0.0015), 16.37, " ".join(rng.choice(words, kept, replace=False))))
+    tops = by_every_pair(rows)
+    assert 60 < len(set(tops)) < 170
+    assert grouped(spark, rows) == {i: (t, tops.count(t)) for i, t in enumerate(tops)}
+
+
+def test_the_shorter_advert_needs_fewer_words(spark):
+    words = [f"word{k:02d}" for k in range(45)]
+    df = spark.createDataFrame([(words,)], "words array<string>")
+    telling = lambda common: df.select(_telling(F.col("words"), F.size("words"), common)).first()[0]
+    assert telling(0.8) == words[:10]
+    assert telling(1.6 / 1.8) == words[:6]
+
+
 def test_only_the_words_and_the_place_count(spark):
     text = "Bright flat near the old town, 2 rooms"
     rows = [
